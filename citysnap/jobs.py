@@ -10,13 +10,22 @@ read back, so the returned DataFrame does not recompute the job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from citysnap.feeds import BIKE, CHARGER, COMMERCE, EVENT, PARKING, POPULATION, ROAD, SUBWAY, WEATHER, Feed
+from citysnap.feeds import (
+    BIKE, CHARGER, COMMERCE, EVENT, FEEDS, PARKING, POPULATION, ROAD, SUBWAY, WEATHER, Feed,
+)
+from citysnap.operators import envelope
 from citysnap.operators.dedup import compact_feed
 from citysnap.operators.snapshot import latest
-from citysnap.plans.compaction import compact_table
-from citysnap.plans.silver import build_model, model_by_name
+from citysnap.plans import reports
+from citysnap.plans.compaction import compact_store, compact_table
+from citysnap.plans.ingest import ingest, loads_frame, stage_responses
+from citysnap.plans.refresh import refresh_from_history, refresh_store
+from citysnap.plans.silver import SILVER_MODELS, build_model, model_by_name
 from citysnap.session import run_dir
 from citysnap.sources.tables import HourTable, read_table, write_table
 
@@ -164,3 +173,192 @@ def silver_weather_event(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_weather_event_per_area(spark: SparkSession, folder: str) -> DataFrame:
     return silver_table(spark, folder, "SILVER_WEATHER_EVENT", per_area=True)
+
+
+# ---------------------------------------------------------------- responses
+
+
+def classify_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Status of every landed response; rejected ones are stored aside with their reason."""
+    land = envelope.landed(read_table(spark, folder, "responses"), feeds=())
+    path = f"{run_dir(spark, 'classify')}/classified"
+    write_table(land.select(*envelope.RESPONSE_ID, "status"), path)
+    result = spark.read.parquet(path)
+    result.where(F.col("status") != "ok").withColumnRenamed("status", "reason").write.mode(
+        "overwrite"
+    ).parquet(f"{path}_rejected")
+    return result
+
+
+def parse_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """Area name, non-empty feed sections and unexpected keys of each accepted response."""
+    return envelope.envelope_rows(envelope.landed(read_table(spark, folder, "responses")))
+
+
+def section_record_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per accepted response and feed section (NULL for a rejected section)."""
+    rows = envelope.section_rows(envelope.landed(read_table(spark, folder, "responses")))
+    return rows.select(*envelope.RESPONSE_ID, "section", "records")
+
+
+def quarantine_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed sections present but not turnable into rows, with the reason."""
+    return envelope.rejected_sections(envelope.landed(read_table(spark, folder, "responses")))
+
+
+# ------------------------------------------------------------------ ingest
+
+
+def _seeded_store(spark: SparkSession, folder: str, job: str, feeds: Sequence[Feed]) -> str:
+    """A new store holding the given histories of ``feeds`` as they are."""
+    root = run_dir(spark, job)
+    for feed in feeds:
+        HourTable.for_feed(spark, root, feed).append(read_table(spark, folder, feed.table))
+    return root
+
+
+def ingest_history(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """The feed's history after ingesting all landed responses into it.
+
+    The given history is stored first, uncompacted, so every hour is
+    compacted in the same run.
+    """
+    root = _seeded_store(spark, folder, f"ingest-{feed.table}", [feed])
+    ingest(spark, read_table(spark, folder, "responses"), root, [feed], all_hours=True)
+    return HourTable.for_feed(spark, root, feed).read()
+
+
+def ingest_charger(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_history(spark, folder, CHARGER)
+
+
+def ingest_event(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_history(spark, folder, EVENT)
+
+
+def ingest_commerce(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_history(spark, folder, COMMERCE)
+
+
+def ingest_population(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_history(spark, folder, POPULATION)
+
+
+def ingest_parking(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_history(spark, folder, PARKING)
+
+
+def ingest_road(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_history(spark, folder, ROAD)
+
+
+def ingest_bike(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_history(spark, folder, BIKE)
+
+
+def ingest_subway(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_history(spark, folder, SUBWAY)
+
+
+def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_history(spark, folder, WEATHER)
+
+
+def ingest_poll(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly load of all landed responses into the nine histories; counts per section."""
+    root = _seeded_store(spark, folder, "ingest-poll", FEEDS)
+    loads = ingest(spark, read_table(spark, folder, "responses"), root, FEEDS, all_hours=True)
+    return loads_frame(spark, loads)
+
+
+def rebuild_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the nine histories from the landed responses alone; rows per section."""
+    root = run_dir(spark, "rebuild-bronze")
+    loads = ingest(spark, read_table(spark, folder, "responses"), root, FEEDS)
+    return spark.createDataFrame(
+        [(x.section, x.rows_after) for x in loads], "section string, rows bigint"
+    )
+
+
+def compact_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact the nine given histories in place; rows before and after per table."""
+    root = _seeded_store(spark, folder, "compact-bronze", FEEDS)
+    return compact_store(spark, root, FEEDS)
+
+
+def refresh_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the four current-state tables from the given histories; rows per table."""
+    histories = {f.table: read_table(spark, folder, f.table) for f in FEEDS}
+    return refresh_from_history(spark, histories, run_dir(spark, "refresh-silver"), SILVER_MODELS)
+
+
+def hourly_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest all landed responses, then refresh the current-state tables; rows per table."""
+    root = _seeded_store(spark, folder, "hourly-run", FEEDS)
+    loads = ingest(spark, read_table(spark, folder, "responses"), root, FEEDS, all_hours=True)
+    silver = refresh_store(spark, root, f"{root}/silver", SILVER_MODELS)
+    bronze = spark.createDataFrame([(x.table, x.rows_after) for x in loads], "table_name string, rows bigint")
+    return bronze.unionByName(silver)
+
+
+# ----------------------------------------------------------------- reports
+
+
+def _histories(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> dict[str, DataFrame]:
+    return {f.table: read_table(spark, folder, f.table) for f in feeds}
+
+
+def _staged_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed responses with their section values, parsed once and stored."""
+    path = f"{run_dir(spark, 'sections')}/landed"
+    envelope.landed(read_table(spark, folder, "responses"), keep_sections=True).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def poll_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses and areas per poll and status, to watch the source API."""
+    return reports.poll_status_summary(
+        envelope.landed(read_table(spark, folder, "responses"), feeds=()).select(*envelope.RESPONSE_ID, "status")
+    )
+
+
+def field_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Field paths of all feed records, flagged when outside the fixed column lists."""
+    return reports.field_inventory(spark, _staged_sections(spark, folder))
+
+
+def type_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Field paths whose JSON value type varies between records."""
+    return reports.type_drift(_staged_sections(spark, folder))
+
+
+def text_width_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Widest value of each text column of the nine histories."""
+    return reports.text_width_profile(_histories(spark, folder))
+
+
+def feed_coverage_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Compacted rows and areas per feed and hour."""
+    return reports.feed_coverage_hourly(_histories(spark, folder))
+
+
+def area_current_status(spark: SparkSession, folder: str) -> DataFrame:
+    """One current-status row per listed area."""
+    return reports.area_current_status(read_table(spark, folder, "areas"), _histories(spark, folder))
+
+
+def missing_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed areas missing from a per-area feed's newest poll."""
+    return reports.missing_areas(read_table(spark, folder, "areas"), _histories(spark, folder))
+
+
+def traffic_population_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Road speed per area and hour with the same hour's crowd level."""
+    return reports.traffic_population_history(
+        read_table(spark, folder, ROAD.table), read_table(spark, folder, POPULATION.table)
+    )
+
+
+def shared_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities one poll lists under two or more areas."""
+    return reports.shared_entities(_histories(spark, folder))
