@@ -22,12 +22,14 @@ from citysnap.operators import envelope
 from citysnap.operators.dedup import compact_feed
 from citysnap.operators.snapshot import latest
 from citysnap.plans import reports
-from citysnap.plans.compaction import compact_store, compact_table
+from citysnap.plans.compaction import compact_store, compact_table, load_compacted
 from citysnap.plans.ingest import ingest, loads_frame, stage_responses
 from citysnap.plans.refresh import refresh_from_history, refresh_store
 from citysnap.plans.silver import SILVER_MODELS, build_model, model_by_name
 from citysnap.session import run_dir
-from citysnap.sources.tables import HourTable, read_table, write_table
+from citysnap.sources.tables import HourTable, read_table, table_glob, write_table
+from citysnap.streaming.first_hourly import run_first_hourly
+from citysnap.streaming.ingest import run_stream_ingest, table_counts
 
 
 def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -220,11 +222,12 @@ def _seeded_store(spark: SparkSession, folder: str, job: str, feeds: Sequence[Fe
 def ingest_history(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The feed's history after ingesting all landed responses into it.
 
-    The given history is stored first, uncompacted, so every hour is
-    compacted in the same run.
+    The given history is uncompacted, so it is merged with the new rows
+    and every hour is compacted in the same write.
     """
-    root = _seeded_store(spark, folder, f"ingest-{feed.table}", [feed])
-    ingest(spark, read_table(spark, folder, "responses"), root, [feed], all_hours=True)
+    root = run_dir(spark, f"ingest-{feed.table}")
+    given = {feed.table: read_table(spark, folder, feed.table)}
+    ingest(spark, read_table(spark, folder, "responses"), root, [feed], given=given)
     return HourTable.for_feed(spark, root, feed).read()
 
 
@@ -266,8 +269,8 @@ def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_poll(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly load of all landed responses into the nine histories; counts per section."""
-    root = _seeded_store(spark, folder, "ingest-poll", FEEDS)
-    loads = ingest(spark, read_table(spark, folder, "responses"), root, FEEDS, all_hours=True)
+    root = run_dir(spark, "ingest-poll")
+    loads = ingest(spark, read_table(spark, folder, "responses"), root, FEEDS, given=_histories(spark, folder))
     return loads_frame(spark, loads)
 
 
@@ -294,8 +297,8 @@ def refresh_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_run(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all landed responses, then refresh the current-state tables; rows per table."""
-    root = _seeded_store(spark, folder, "hourly-run", FEEDS)
-    loads = ingest(spark, read_table(spark, folder, "responses"), root, FEEDS, all_hours=True)
+    root = run_dir(spark, "hourly-run")
+    loads = ingest(spark, read_table(spark, folder, "responses"), root, FEEDS, given=_histories(spark, folder))
     silver = refresh_store(spark, root, f"{root}/silver", SILVER_MODELS)
     bronze = spark.createDataFrame([(x.table, x.rows_after) for x in loads], "table_name string, rows bigint")
     return bronze.unionByName(silver)
@@ -362,3 +365,27 @@ def traffic_population_history(spark: SparkSession, folder: str) -> DataFrame:
 def shared_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Entities one poll lists under two or more areas."""
     return reports.shared_entities(_histories(spark, folder))
+
+
+# --------------------------------------------------------------- streaming
+
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed responses into the histories, refreshing silver after each batch.
+
+    The given histories are the starting state; they are stored compacted
+    before the stream starts, so every batch rewrites only its own hours.
+    """
+    root = run_dir(spark, "stream-ingest")
+    for feed in FEEDS:
+        load_compacted(HourTable.for_feed(spark, root, feed), feed, read_table(spark, folder, feed.table))
+    run_stream_ingest(spark, table_glob(folder, "responses"), root, f"{root}/_checkpoint")
+    return table_counts(spark, root)
+
+
+def stream_first_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """First road row per area and closed clock hour, from the road history read as a stream."""
+    root = run_dir(spark, "stream-first-hourly")
+    return run_first_hourly(
+        spark, table_glob(folder, ROAD.table), f"{root}/first_hourly", f"{root}/_checkpoint"
+    )

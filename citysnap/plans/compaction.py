@@ -21,6 +21,11 @@ def compact_table(table: HourTable, feed: Feed, hours: Iterable[int] | None = No
     table.replace_hours(compact_feed(rows, feed))
 
 
+def load_compacted(table: HourTable, feed: Feed, history: DataFrame) -> None:
+    """Store an uncompacted history already compacted: one read, one write per hour."""
+    table.replace_hours(compact_feed(history, feed))
+
+
 def compact_store(
     spark: SparkSession, root: str, feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:

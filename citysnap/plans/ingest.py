@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from citysnap.feeds import FEEDS, Feed
 from citysnap.functions.time import poll_hour
-from citysnap.operators.dedup import HOUR_COLUMN
 from citysnap.operators.envelope import RESPONSE_ID, landed, rejected_sections
 from citysnap.operators.records import feed_rows, merge_history
 from citysnap.sources.tables import HourTable
@@ -74,19 +73,32 @@ def stage_responses(
 
 
 def load_feed(
-    table: HourTable, feed: Feed, staged: DataFrame, all_hours: bool = False
+    table: HourTable,
+    feed: Feed,
+    staged: DataFrame,
+    all_hours: bool = False,
+    given: DataFrame | None = None,
 ) -> FeedLoad:
-    """Merge a feed's new rows into its history; replace the hours touched (or all)."""
+    """Merge a feed's new rows into its history; replace the hours touched (or all).
+
+    ``given`` is an uncompacted history to start from instead of the stored
+    table (which must then be empty); it is merged and stored in one write,
+    every hour compacted.
+    """
     new = feed_rows(staged, feed)
-    before = table.read().count()
     records = new.count()
-    if all_hours:
-        history = table.read(with_hour=True)
+    if given is not None:
+        before = given.count()
+        history = given.select(*feed.columns)
+    elif all_hours:
+        before = table.read().count()
+        history = table.read()
     else:
+        before = table.read().count()
         hours = [r[0] for r in new.select(poll_hour("CreateAt")).distinct().collect()]
-        history = table.read(hours=hours, with_hour=True)
-    if records or all_hours:
-        table.replace_hours(merge_history(history.drop(HOUR_COLUMN), new, feed))
+        history = table.read(hours=hours)
+    if records or all_hours or given is not None:
+        table.replace_hours(merge_history(history, new, feed))
     after = table.read().count()
     return FeedLoad(feed.section, feed.table, before, records, after)
 
@@ -98,20 +110,24 @@ def ingest(
     feeds: Sequence[Feed] = FEEDS,
     all_hours: bool = False,
     run_id: str | None = None,
+    given: dict[str, DataFrame] | None = None,
 ) -> list[FeedLoad]:
     """Ingest ``responses`` into the history tables under ``store_root``.
 
-    ``all_hours`` compacts every stored hour, for a history loaded without
+    ``all_hours`` compacts every stored hour, for a history stored without
     compaction; otherwise only hours that receive new rows are read and
-    rewritten.  ``run_id`` names the run's staging and quarantine folder
-    (``<store_root>/_runs/<run_id>``); reusing it on a rerun replaces them.
+    rewritten.  ``given`` maps table names to uncompacted histories that
+    start a new store (see ``load_feed``).  ``run_id`` names the run's
+    staging and quarantine folder (``<store_root>/_runs/<run_id>``);
+    reusing it on a rerun replaces them.
     """
     run_root = f"{store_root}/_runs/{run_id or uuid.uuid4().hex[:12]}"
     staged = stage_responses(spark, responses, run_root, feeds)
     loads = []
     for feed in feeds:
         table = HourTable.for_feed(spark, store_root, feed)
-        loads.append(load_feed(table, feed, staged, all_hours=all_hours))
+        start = (given or {}).get(feed.table)
+        loads.append(load_feed(table, feed, staged, all_hours=all_hours, given=start))
     return loads
 
 

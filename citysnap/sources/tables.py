@@ -23,6 +23,15 @@ from citysnap.functions.time import poll_hour
 from citysnap.operators.dedup import HOUR_COLUMN
 
 
+def table_glob(folder: str, name: str) -> str:
+    """A glob matching exactly ``<folder>/<name>.parquet``.
+
+    The file stream source reads folders and globs but refuses a path that
+    names a single file; this glob names that one file.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -45,8 +54,12 @@ def conform(df: DataFrame, columns: Sequence[str], schema: T.StructType | None =
 
 
 def _write_options(df: DataFrame, mode: str):
+    # Rebalancing on the hour lets AQE give each hour a few right-sized
+    # files: small hours are coalesced and a large hour is split, instead
+    # of every task writing a small file into every hour it holds.
     return (
-        df.write.mode(mode)
+        df.hint("rebalance", HOUR_COLUMN)
+        .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(HOUR_COLUMN)
     )
