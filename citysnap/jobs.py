@@ -22,6 +22,7 @@ from citysnap.operators import envelope
 from citysnap.operators.dedup import compact_feed
 from citysnap.operators.snapshot import latest
 from citysnap.plans import reports
+from citysnap.plans.extra_fields import added_columns, widened_feeds
 from citysnap.plans.compaction import compact_store, compact_table, load_compacted
 from citysnap.plans.ingest import ingest, loads_frame, stage_responses
 from citysnap.plans.refresh import refresh_from_history, refresh_store
@@ -274,6 +275,27 @@ def ingest_poll(spark: SparkSession, folder: str) -> DataFrame:
     return loads_frame(spark, loads)
 
 
+def ingest_keep_extra(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest keeping fields outside the fixed column lists as extra text columns.
+
+    Returns, per history table, its columns after the run, the columns
+    added and its row count.
+    """
+    responses = read_table(spark, folder, "responses")
+    path = f"{run_dir(spark, 'keep-extra-fields')}/landed"
+    envelope.landed(responses, keep_sections=True).write.parquet(path)
+    wide = widened_feeds(spark.read.parquet(path), FEEDS)
+    root = run_dir(spark, "ingest-keep-extra")
+    loads = ingest(spark, responses, root, wide, given=_histories(spark, folder))
+    rows = [
+        (f.table, list(w.columns), added_columns(f, w), x.rows_after)
+        for f, w, x in zip(FEEDS, wide, loads)
+    ]
+    return spark.createDataFrame(
+        rows, "table_name string, columns array<string>, added array<string>, rows bigint"
+    )
+
+
 def rebuild_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the nine histories from the landed responses alone; rows per section."""
     root = run_dir(spark, "rebuild-bronze")

@@ -1,0 +1,71 @@
+"""Keeping record fields outside the fixed column lists.
+
+By default a feed keeps only its fixed columns.  ``widened_feeds`` finds the
+leaf field paths the records actually carry, names them ``PARENT_FIELD`` as
+ingest does, and returns feeds whose column lists end with the new names.
+Ingesting with those feeds stores the extra fields as text; rows stored
+earlier read NULL in them, because history tables are always read with the
+declared (now wider) schema.
+"""
+
+from __future__ import annotations
+
+import dataclasses
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from citysnap.feeds import FEEDS, Feed
+from citysnap.operators.profile import field_values, record_values
+
+
+def extra_paths(land: DataFrame, feeds: Sequence[Feed] = FEEDS) -> dict[str, list[tuple[str, ...]]]:
+    """Per section, leaf paths of its records that are not fixed columns.
+
+    Only the distinct paths reach the driver: a short list, whatever the
+    number of records.  A path that is also the parent of another path
+    (a field that is an object in some records and a value in others) is
+    left out, since it cannot be both a column and a parent.
+    """
+    paths = field_values(record_values(land, feeds)).select("section", "field").distinct()
+    found: dict[str, list[tuple[str, ...]]] = {f.section: [] for f in feeds}
+    for row in paths.orderBy("section", "field").collect():
+        found[row["section"]].append(tuple(row["field"].split(".")))
+    out = {}
+    for f in feeds:
+        declared = {f.path(c) for c in f.columns}
+        names = {c.lower() for c in f.columns}
+        all_paths = set(found[f.section])
+        keep = []
+        for p in sorted(all_paths):
+            if p in declared or "_".join(p).lower() in names:
+                continue
+            if any(q[: len(p)] == p and q != p for q in all_paths):
+                continue
+            if any(p[:i] in all_paths for i in range(1, len(p))):
+                continue
+            keep.append(p)
+        out[f.section] = keep
+    return out
+
+
+def widen(feed: Feed, paths: Sequence[tuple[str, ...]]) -> Feed:
+    """The feed with ``paths`` appended as ``PARENT_FIELD`` text columns."""
+    columns = list(feed.columns)
+    mapping = dict(feed.paths)
+    for p in paths:
+        name = "_".join(p)
+        columns.append(name)
+        if len(p) > 1:
+            mapping[name] = p
+    return dataclasses.replace(feed, columns=tuple(columns), paths=mapping)
+
+
+def widened_feeds(land: DataFrame, feeds: Sequence[Feed] = FEEDS) -> list[Feed]:
+    extras = extra_paths(land, feeds)
+    return [widen(f, extras[f.section]) for f in feeds]
+
+
+def added_columns(feed: Feed, wide: Feed) -> list[str]:
+    return [c for c in wide.columns if c not in feed.columns]
+

@@ -29,7 +29,7 @@ from citysnap.feeds import FEEDS, Feed
 from citysnap.functions.time import poll_hour
 from citysnap.operators.envelope import RESPONSE_ID, landed, rejected_sections
 from citysnap.operators.records import feed_rows, merge_history
-from citysnap.sources.tables import HourTable
+from citysnap.sources.tables import HourTable, conform
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ def load_feed(
     records = new.count()
     if given is not None:
         before = given.count()
-        history = given.select(*feed.columns)
+        history = conform(given, feed.columns, feed.schema)
     elif all_hours:
         before = table.read().count()
         history = table.read()
