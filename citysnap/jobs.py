@@ -19,14 +19,13 @@ from citysnap.feeds import (
     BIKE, CHARGER, COMMERCE, EVENT, FEEDS, PARKING, POPULATION, ROAD, SUBWAY, WEATHER, Feed,
 )
 from citysnap.operators import envelope
-from citysnap.operators.dedup import compact_feed
-from citysnap.operators.snapshot import latest
 from citysnap.plans import reports
 from citysnap.plans.extra_fields import added_columns, widened_feeds
+from citysnap.plans.parallel import each
 from citysnap.plans.compaction import compact_store, compact_table, load_compacted
-from citysnap.plans.ingest import ingest, loads_frame, stage_responses
+from citysnap.plans.ingest import ingest, loads_frame
 from citysnap.plans.refresh import refresh_from_history, refresh_store
-from citysnap.plans.silver import SILVER_MODELS, build_model, model_by_name
+from citysnap.plans.silver import SILVER_MODELS, build_model, current_snapshot, model_by_name
 from citysnap.session import run_dir
 from citysnap.sources.tables import HourTable, read_table, table_glob, write_table
 from citysnap.streaming.first_hourly import run_first_hourly
@@ -90,7 +89,7 @@ def dedup_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_state(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """Newest poll of a compacted feed, stored as a table replacing the previous one."""
-    result = latest(compact_feed(read_table(spark, folder, feed.table), feed))
+    result = current_snapshot(read_table(spark, folder, feed.table), feed)
     return _stored(spark, result, f"{run_dir(spark, 'latest')}/latest_{feed.table}")
 
 
@@ -215,8 +214,7 @@ def quarantine_sections(spark: SparkSession, folder: str) -> DataFrame:
 def _seeded_store(spark: SparkSession, folder: str, job: str, feeds: Sequence[Feed]) -> str:
     """A new store holding the given histories of ``feeds`` as they are."""
     root = run_dir(spark, job)
-    for feed in feeds:
-        HourTable.for_feed(spark, root, feed).append(read_table(spark, folder, feed.table))
+    each(lambda f: HourTable.for_feed(spark, root, f).append(read_table(spark, folder, f.table)), feeds)
     return root
 
 
@@ -228,7 +226,7 @@ def ingest_history(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """
     root = run_dir(spark, f"ingest-{feed.table}")
     given = {feed.table: read_table(spark, folder, feed.table)}
-    ingest(spark, read_table(spark, folder, "responses"), root, [feed], given=given)
+    ingest(spark, read_table(spark, folder, "responses"), root, [feed], given=given, counts=False)
     return HourTable.for_feed(spark, root, feed).read()
 
 
@@ -399,8 +397,7 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     before the stream starts, so every batch rewrites only its own hours.
     """
     root = run_dir(spark, "stream-ingest")
-    for feed in FEEDS:
-        load_compacted(HourTable.for_feed(spark, root, feed), feed, read_table(spark, folder, feed.table))
+    each(lambda f: load_compacted(HourTable.for_feed(spark, root, f), f, read_table(spark, folder, f.table)), FEEDS)
     run_stream_ingest(spark, table_glob(folder, "responses"), root, f"{root}/_checkpoint")
     return table_counts(spark, root)
 
@@ -411,3 +408,13 @@ def stream_first_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return run_first_hourly(
         spark, table_glob(folder, ROAD.table), f"{root}/first_hourly", f"{root}/_checkpoint"
     )
+
+
+def late_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses that landed after a newer poll of the same area."""
+    return reports.late_landings(read_table(spark, folder, "responses"))
+
+
+def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Polls landed more than once per area, with the number of distinct bodies."""
+    return reports.duplicate_landings(read_table(spark, folder, "responses"))

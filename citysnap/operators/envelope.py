@@ -90,6 +90,7 @@ def landed(
         *RESPONSE_ID,
         "body",
         "fetch_error",
+        _vget(doc, "$[0]").isNull().alias("_no_value"),
         _vget(doc, "$[1]").alias("_second"),
         F.schema_of_variant(_vget(doc, "$[0]")).alias("_top"),
         _vget(doc, "$[0].CITYDATA").alias("_cd"),
@@ -100,7 +101,7 @@ def landed(
     status = (
         F.when(error.isNotNull(), "fetch_error")
         .when(body.isNull() | (F.length(body) == 0), "empty")
-        .when(~F.col("_parsed") | F.col("_second").isNotNull(), "malformed")
+        .when(~F.col("_parsed") | F.col("_no_value") | F.col("_second").isNotNull(), "malformed")
         .when(
             ~F.col("_top").startswith("OBJECT<")
             | F.col("_cd").isNull()

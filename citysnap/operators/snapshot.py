@@ -13,9 +13,13 @@ busy area's rows spread over many reducers instead of one window partition.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citysnap.functions.time import poll_hour
+
 
 def with_area(df: DataFrame, area_col: str = "AREA_CD") -> DataFrame:
     """Rows that name an area."""
@@ -39,3 +43,35 @@ def latest_per_area(
 def snapshot(df: DataFrame, per_area: bool = False) -> DataFrame:
     """``latest`` or, with ``per_area``, ``latest_per_area``."""
     return latest_per_area(df) if per_area else latest(df)
+
+
+def latest_by_hour(
+    history: DataFrame,
+    compact: Callable[[DataFrame], DataFrame],
+    time_col: str = "CreateAt",
+    area_col: str = "AREA_CD",
+) -> DataFrame:
+    """``latest(compact(history))``, compacting only the newest hours.
+
+    Compaction never lets rows of different clock hours affect each
+    other, so the newest poll of the compacted table lies in the newest
+    hour that still has a row with an area after compaction.  Hours are
+    tried from the newest down (normally only the first): finding each is
+    one aggregate over two columns, and only that hour's rows are
+    compacted, with a time-range filter the Parquet scan can push down.
+    """
+    hour = poll_hour(time_col)
+    with_area_rows = history.where(F.col(area_col).isNotNull())
+    upper = None
+    while True:
+        candidates = with_area_rows if upper is None else with_area_rows.where(hour < F.lit(upper))
+        newest = candidates.select(F.max(hour)).first()[0]
+        if newest is None:
+            return latest(compact(history.where(F.lit(False))), time_col, area_col)
+        start = F.timestamp_seconds(F.lit(newest * 3600))
+        end = F.timestamp_seconds(F.lit((newest + 1) * 3600))
+        part = history.where((F.col(time_col) >= start) & (F.col(time_col) < end))
+        snap = latest(compact(part), time_col, area_col)
+        if snap.limit(1).count():
+            return snap
+        upper = newest

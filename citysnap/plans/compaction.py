@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citysnap.feeds import FEEDS, Feed
 from citysnap.operators.dedup import compact_feed
+from citysnap.plans.parallel import each
 from citysnap.sources.tables import HourTable
 
 
@@ -32,14 +33,16 @@ def compact_store(
     """Compact the history tables under ``root`` in place.
 
     Returns ``table_name, rows_before, rows_after``.  Counting before and
-    after are cheap scans; the compaction is one window job per table.
+    after are cheap scans; the compaction is one window job per table, and
+    the tables are compacted side by side.
     """
-    out = []
-    for feed in feeds:
+
+    def one(feed: Feed) -> tuple[str, int, int]:
         table = HourTable.for_feed(spark, root, feed)
         before = table.read().count()
         compact_table(table, feed)
-        after = table.read().count()
-        out.append((feed.table, before, after))
+        return feed.table, before, table.read().count()
+
+    out = each(one, feeds)
     return spark.createDataFrame(out, "table_name string, rows_before bigint, rows_after bigint")
 

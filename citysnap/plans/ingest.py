@@ -8,7 +8,8 @@ One ingest run:
 2. keeps rejected responses and rejected sections aside, with their reason,
    in the quarantine tables of the run;
 3. per feed, merges the new rows into the history hours they touch (or all
-   hours, for a history loaded dirty) and replaces exactly those hours.
+   hours, for a history loaded dirty) and replaces exactly those hours; the
+   nine feeds are independent and run side by side.
 
 Every step writes whole folders or whole hours that are recomputed from the
 landed responses and the history, so running it again after a stop gives
@@ -29,18 +30,19 @@ from citysnap.feeds import FEEDS, Feed
 from citysnap.functions.time import poll_hour
 from citysnap.operators.envelope import RESPONSE_ID, landed, rejected_sections
 from citysnap.operators.records import feed_rows, merge_history
+from citysnap.plans.parallel import each
 from citysnap.sources.tables import HourTable, conform
 
 
 @dataclass(frozen=True)
 class FeedLoad:
-    """What one ingest did to one history table."""
+    """What one ingest did to one history table (counts are None when not asked for)."""
 
     section: str
     table: str
-    rows_before: int
-    records_new: int
-    rows_after: int
+    rows_before: int | None
+    records_new: int | None
+    rows_after: int | None
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -78,28 +80,34 @@ def load_feed(
     staged: DataFrame,
     all_hours: bool = False,
     given: DataFrame | None = None,
+    counts: bool = True,
 ) -> FeedLoad:
     """Merge a feed's new rows into its history; replace the hours touched (or all).
 
     ``given`` is an uncompacted history to start from instead of the stored
     table (which must then be empty); it is merged and stored in one write,
-    every hour compacted.
+    every hour compacted.  Without ``counts`` no rows are counted.
     """
     new = feed_rows(staged, feed)
-    records = new.count()
+    before = records = after = None
     if given is not None:
-        before = given.count()
         history = conform(given, feed.columns, feed.schema)
+        rewrite = True
     elif all_hours:
-        before = table.read().count()
         history = table.read()
+        rewrite = True
     else:
-        before = table.read().count()
+        # The touched hours: one small aggregate, at most the hours of one batch.
         hours = [r[0] for r in new.select(poll_hour("CreateAt")).distinct().collect()]
         history = table.read(hours=hours)
-    if records or all_hours or given is not None:
+        rewrite = bool(hours)
+    if counts:
+        before = (given if given is not None else table.read()).count()
+        records = new.count()
+    if rewrite:
         table.replace_hours(merge_history(history, new, feed))
-    after = table.read().count()
+    if counts:
+        after = table.read().count()
     return FeedLoad(feed.section, feed.table, before, records, after)
 
 
@@ -111,6 +119,7 @@ def ingest(
     all_hours: bool = False,
     run_id: str | None = None,
     given: dict[str, DataFrame] | None = None,
+    counts: bool = True,
 ) -> list[FeedLoad]:
     """Ingest ``responses`` into the history tables under ``store_root``.
 
@@ -119,16 +128,18 @@ def ingest(
     rewritten.  ``given`` maps table names to uncompacted histories that
     start a new store (see ``load_feed``).  ``run_id`` names the run's
     staging and quarantine folder (``<store_root>/_runs/<run_id>``);
-    reusing it on a rerun replaces them.
+    reusing it on a rerun replaces them.  ``counts`` adds row counts
+    before and after, and of new records, to the result.
     """
     run_root = f"{store_root}/_runs/{run_id or uuid.uuid4().hex[:12]}"
     staged = stage_responses(spark, responses, run_root, feeds)
-    loads = []
-    for feed in feeds:
+
+    def one(feed: Feed) -> FeedLoad:
         table = HourTable.for_feed(spark, store_root, feed)
         start = (given or {}).get(feed.table)
-        loads.append(load_feed(table, feed, staged, all_hours=all_hours, given=start))
-    return loads
+        return load_feed(table, feed, staged, all_hours=all_hours, given=start, counts=counts)
+
+    return each(one, feeds)
 
 
 def loads_frame(spark: SparkSession, loads: Sequence[FeedLoad]) -> DataFrame:

@@ -1,7 +1,8 @@
 """Refresh of the four current-state tables from compacted history.
 
 The five snapshots the four models need (charger, event, population, road,
-weather) are computed once, stored, and shared by the four writes.  With a
+weather) are computed once, stored, and shared by the four writes; the
+snapshots, and then the four tables, are built side by side.  With a
 compacted, hour-partitioned store the newest poll lies in the newest hour
 that has a row with an area, so only that hour is read: the search walks
 hours from the newest and normally stops at the first.
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citysnap.feeds import Feed
 from citysnap.operators.snapshot import latest, latest_per_area
+from citysnap.plans.parallel import each
 from citysnap.plans.silver import SILVER_MODELS, SilverModel, current_snapshot
 from citysnap.sources.tables import HourTable, write_table
 
@@ -45,13 +47,16 @@ def refresh_store(
     per_area: bool = False,
 ) -> DataFrame:
     """Rebuild the silver tables from the compacted store; ``table_name, rows``."""
-    snaps = {}
-    for feed in _models_feeds(models):
+
+    def one(feed: Feed) -> DataFrame:
         table = HourTable.for_feed(spark, store_root, feed)
         snap = latest_per_area(table.read()) if per_area else newest_poll(table)
         path = f"{out_root}/_snapshots/{feed.table}"
         write_table(snap, path)
-        snaps[feed.section] = spark.read.parquet(path)
+        return spark.read.parquet(path)
+
+    feeds = _models_feeds(models)
+    snaps = dict(zip([f.section for f in feeds], each(one, feeds)))
     return _write_models(spark, snaps, out_root, models)
 
 
@@ -63,23 +68,27 @@ def refresh_from_history(
     per_area: bool = False,
 ) -> DataFrame:
     """Rebuild the silver tables from uncompacted histories keyed by table name."""
-    snaps = {}
-    for feed in _models_feeds(models):
+
+    def one(feed: Feed) -> DataFrame:
         path = f"{out_root}/_snapshots/{feed.table}"
         write_table(current_snapshot(histories[feed.table], feed, per_area), path)
-        snaps[feed.section] = spark.read.parquet(path)
+        return spark.read.parquet(path)
+
+    feeds = _models_feeds(models)
+    snaps = dict(zip([f.section for f in feeds], each(one, feeds)))
     return _write_models(spark, snaps, out_root, models)
 
 
 def _write_models(
     spark: SparkSession, snaps: dict[str, DataFrame], out_root: str, models: Sequence[SilverModel]
 ) -> DataFrame:
-    counts = []
-    for m in models:
+
+    def one(m: SilverModel) -> tuple[str, int]:
         path = f"{out_root}/{m.name}"
         write_table(m.build(snaps[m.left.section], snaps[m.right.section]), path)
-        counts.append((m.name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+        return m.name, spark.read.parquet(path).count()
+
+    return spark.createDataFrame(each(one, models), "table_name string, rows bigint")
 
 
 def silver_path(out_root: str, name: str) -> str:

@@ -21,7 +21,7 @@ from citysnap.feeds import CHARGER, EVENT, POPULATION, ROAD, WEATHER, Feed
 from citysnap.functions.labels import congestion_level, region_code
 from citysnap.operators.dedup import compact_feed
 from citysnap.operators.joins import left_join_area, left_join_area_fanout
-from citysnap.operators.snapshot import snapshot
+from citysnap.operators.snapshot import latest_by_hour, latest_per_area
 
 
 def charger_traffic(chargers: DataFrame, road: DataFrame) -> DataFrame:
@@ -102,8 +102,14 @@ SILVER_MODELS: tuple[SilverModel, ...] = (
 
 
 def current_snapshot(history: DataFrame, feed: Feed, per_area: bool = False) -> DataFrame:
-    """Compact a history table, then keep its newest poll (globally or per area)."""
-    return snapshot(compact_feed(history, feed), per_area=per_area)
+    """Compact a history table, then keep its newest poll (globally or per area).
+
+    The global snapshot compacts only the newest hours (``latest_by_hour``);
+    the per-area one needs every area's newest hour, so it compacts all.
+    """
+    if per_area:
+        return latest_per_area(compact_feed(history, feed))
+    return latest_by_hour(history, lambda rows: compact_feed(rows, feed))
 
 
 def build_model(

@@ -49,7 +49,7 @@ def run_stream_ingest(
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        ingest(spark, batch, store_root, FEEDS, run_id=f"epoch-{epoch_id}")
+        ingest(spark, batch, store_root, FEEDS, run_id=f"epoch-{epoch_id}", counts=False)
         refresh_store(spark, store_root, silver_root, SILVER_MODELS)
 
     reader = spark.readStream.schema(RESPONSE_SCHEMA)

@@ -220,3 +220,31 @@ def test_compaction_laws(spark, data_root):
         alone = compact_feed(part, feed)
         within = once.where((F.col("CreateAt") >= hours[0]) & (F.col("CreateAt") < hours[1]))
         assert sorted(alone.collect(), key=repr) == sorted(within.collect(), key=repr)
+
+
+def test_newest_hour_without_area_survivors_falls_back(spark):
+    from citysnap.operators.snapshot import latest_by_hour
+    c = feed_frame(spark, CHARGER, [
+        {"STAT_ID": "S1", "AREA_CD": None, "CreateAt": at("11:00")},
+        {"STAT_ID": "S1", "AREA_CD": "POI001", "CreateAt": at("11:05")},
+        {"STAT_ID": "S2", "AREA_CD": "POI001", "CreateAt": at("10:00")},
+        {"STAT_ID": "S3", "AREA_CD": None, "CreateAt": at("12:00")},
+    ])
+    got = latest_by_hour(c, lambda rows: compact_feed(rows, CHARGER))
+    assert picked(got, "STAT_ID", "CreateAt") == [("S2", at("10:00"))]
+    assert picked(latest(compact_feed(c, CHARGER)), "STAT_ID", "CreateAt") == [("S2", at("10:00"))]
+    empty = feed_frame(spark, CHARGER, [{"STAT_ID": "S9", "AREA_CD": None, "CreateAt": at("09:00")}])
+    assert latest_by_hour(empty, lambda rows: compact_feed(rows, CHARGER)).count() == 0
+
+
+def test_newest_hour_snapshot_equals_full_compaction(spark, data_root):
+    import os
+    from citysnap.feeds import FEEDS
+    from citysnap.operators.snapshot import latest_by_hour
+    from citysnap.sources.tables import read_table
+    folder = os.path.join(data_root, "odd")
+    for feed in FEEDS:
+        raw = read_table(spark, folder, feed.table)
+        fast = latest_by_hour(raw, lambda rows, f=feed: compact_feed(rows, f))
+        full = latest(compact_feed(raw, feed))
+        assert sorted(fast.collect(), key=repr) == sorted(full.collect(), key=repr)

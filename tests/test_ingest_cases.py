@@ -48,6 +48,9 @@ def shapes(spark):
         response("POI007", t, body='{"CITYDATA": {}} trailing'),
         response("POI008", t, body='  {"CITYDATA": {"SBIKE_STTS": "점검중", "PRK_STTS": [{"PRK_CD": "P1"}, 3]}}  '),
         response("POI009", t, body="[1, 2]"),
+        response("POI010", t, body="   "),
+        response("POI011", t, body='{"CITYDATA": {}}, {"CITYDATA": {}}'),
+        response("POI012", t, body='"just text"'),
     ])
 
 
@@ -56,7 +59,7 @@ def test_response_status(spark):
     assert got == {
         "POI001": "ok", "POI002": "empty", "POI003": "malformed", "POI004": "no_envelope",
         "POI005": "no_envelope", "POI006": "fetch_error", "POI007": "malformed", "POI008": "ok",
-        "POI009": "no_envelope",
+        "POI009": "no_envelope", "POI010": "malformed", "POI011": "malformed", "POI012": "no_envelope",
     }
 
 
@@ -93,7 +96,8 @@ def test_flattening_and_stamping(spark, scratch):
     assert sorted((r["AREA_CD"], r["reason"]) for r in rejected.collect()) == [
         ("POI002", "empty"), ("POI003", "malformed"), ("POI004", "no_envelope"),
         ("POI005", "no_envelope"), ("POI006", "fetch_error"), ("POI007", "malformed"),
-        ("POI009", "no_envelope"),
+        ("POI009", "no_envelope"), ("POI010", "malformed"), ("POI011", "malformed"),
+        ("POI012", "no_envelope"),
     ]
     sections = spark.read.parquet(f"{run}/_quarantine/sections")
     assert sections.count() == 2
