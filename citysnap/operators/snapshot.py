@@ -50,6 +50,7 @@ def latest_by_hour(
     compact: Callable[[DataFrame], DataFrame],
     time_col: str = "CreateAt",
     area_col: str = "AREA_CD",
+    area_is_key: bool = False,
 ) -> DataFrame:
     """``latest(compact(history))``, compacting only the newest hours.
 
@@ -59,6 +60,10 @@ def latest_by_hour(
     tried from the newest down (normally only the first): finding each is
     one aggregate over two columns, and only that hour's rows are
     compacted, with a time-range filter the Parquet scan can push down.
+
+    With ``area_is_key`` (the area is the whole business key) every group
+    holding a row with an area keeps one, so the newest such hour is
+    always the answer and no check is run.
     """
     hour = poll_hour(time_col)
     with_area_rows = history.where(F.col(area_col).isNotNull())
@@ -72,6 +77,6 @@ def latest_by_hour(
         end = F.timestamp_seconds(F.lit((newest + 1) * 3600))
         part = history.where((F.col(time_col) >= start) & (F.col(time_col) < end))
         snap = latest(compact(part), time_col, area_col)
-        if snap.limit(1).count():
+        if area_is_key or snap.limit(1).count():
             return snap
         upper = newest

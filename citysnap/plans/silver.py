@@ -109,7 +109,7 @@ def current_snapshot(history: DataFrame, feed: Feed, per_area: bool = False) ->
     """
     if per_area:
         return latest_per_area(compact_feed(history, feed))
-    return latest_by_hour(history, lambda rows: compact_feed(rows, feed))
+    return latest_by_hour(history, lambda rows: compact_feed(rows, feed), area_is_key=feed.per_area)
 
 
 def build_model(

@@ -245,6 +245,18 @@ def test_newest_hour_snapshot_equals_full_compaction(spark, data_root):
     folder = os.path.join(data_root, "odd")
     for feed in FEEDS:
         raw = read_table(spark, folder, feed.table)
-        fast = latest_by_hour(raw, lambda rows, f=feed: compact_feed(rows, f))
+        fast = latest_by_hour(raw, lambda rows, f=feed: compact_feed(rows, f), area_is_key=feed.per_area)
         full = latest(compact_feed(raw, feed))
         assert sorted(fast.collect(), key=repr) == sorted(full.collect(), key=repr)
+
+
+def test_poll_time_text(spark):
+    from citysnap.functions.time import format_poll_time, hour_start, parse_poll_time
+    df = spark.createDataFrame([(at("11:05:09"), "2026-03-02-11:05:09", "2026-03-02 11:05")], "ts timestamp, a string, b string")
+    row = df.select(
+        format_poll_time("ts").alias("text"), parse_poll_time("a").alias("back"),
+        parse_poll_time("b").alias("bad"), hour_start("ts").alias("hour"),
+    ).first()
+    assert row["text"] == "2026-03-02-11:05:09"
+    assert row["back"] == at("11:05:09") and row["bad"] is None
+    assert row["hour"] == at("11:00")
