@@ -27,7 +27,7 @@ from citysnap.plans.ingest import ingest, loads_frame
 from citysnap.plans.refresh import refresh_from_history, refresh_store
 from citysnap.plans.silver import SILVER_MODELS, build_model, current_snapshot, model_by_name
 from citysnap.session import run_dir
-from citysnap.sources.tables import HourTable, read_table, table_glob, write_table
+from citysnap.sources.tables import HourTable, read_table, spread, table_glob, write_table
 from citysnap.streaming.first_hourly import run_first_hourly
 from citysnap.streaming.ingest import run_stream_ingest, table_counts
 
@@ -182,7 +182,7 @@ def silver_weather_event_per_area(spark: SparkSession, folder: str) -> DataFrame
 
 def classify_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Status of every landed response; rejected ones are stored aside with their reason."""
-    land = envelope.landed(read_table(spark, folder, "responses"), feeds=())
+    land = envelope.landed(_responses(spark, folder), feeds=())
     path = f"{run_dir(spark, 'classify')}/classified"
     write_table(land.select(*envelope.RESPONSE_ID, "status"), path)
     result = spark.read.parquet(path)
@@ -194,18 +194,18 @@ def classify_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """Area name, non-empty feed sections and unexpected keys of each accepted response."""
-    return envelope.envelope_rows(envelope.landed(read_table(spark, folder, "responses")))
+    return envelope.envelope_rows(envelope.landed(_responses(spark, folder)))
 
 
 def section_record_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records per accepted response and feed section (NULL for a rejected section)."""
-    rows = envelope.section_rows(envelope.landed(read_table(spark, folder, "responses")))
+    rows = envelope.section_rows(envelope.landed(_responses(spark, folder)))
     return rows.select(*envelope.RESPONSE_ID, "section", "records")
 
 
 def quarantine_sections(spark: SparkSession, folder: str) -> DataFrame:
     """Feed sections present but not turnable into rows, with the reason."""
-    return envelope.rejected_sections(envelope.landed(read_table(spark, folder, "responses")))
+    return envelope.rejected_sections(envelope.landed(_responses(spark, folder)))
 
 
 # ------------------------------------------------------------------ ingest
@@ -279,7 +279,7 @@ def ingest_keep_extra(spark: SparkSession, folder: str) -> DataFrame:
     Returns, per history table, its columns after the run, the columns
     added and its row count.
     """
-    responses = read_table(spark, folder, "responses")
+    responses = _responses(spark, folder)
     path = f"{run_dir(spark, 'keep-extra-fields')}/landed"
     envelope.landed(responses, keep_sections=True).write.parquet(path)
     wide = widened_feeds(spark.read.parquet(path), FEEDS)
@@ -327,6 +327,11 @@ def hourly_run(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- reports
 
 
+def _responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed responses, spread over the cores when the input has few partitions."""
+    return spread(read_table(spark, folder, "responses"))
+
+
 def _histories(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> dict[str, DataFrame]:
     return {f.table: read_table(spark, folder, f.table) for f in feeds}
 
@@ -334,14 +339,14 @@ def _histories(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS)
 def _staged_sections(spark: SparkSession, folder: str) -> DataFrame:
     """Landed responses with their section values, parsed once and stored."""
     path = f"{run_dir(spark, 'sections')}/landed"
-    envelope.landed(read_table(spark, folder, "responses"), keep_sections=True).write.parquet(path)
+    envelope.landed(_responses(spark, folder), keep_sections=True).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def poll_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Responses and areas per poll and status, to watch the source API."""
     return reports.poll_status_summary(
-        envelope.landed(read_table(spark, folder, "responses"), feeds=()).select(*envelope.RESPONSE_ID, "status")
+        envelope.landed(_responses(spark, folder), feeds=()).select(*envelope.RESPONSE_ID, "status")
     )
 
 

@@ -31,7 +31,7 @@ from citysnap.functions.time import poll_hour
 from citysnap.operators.envelope import RESPONSE_ID, landed, rejected_sections
 from citysnap.operators.records import feed_rows, merge_history
 from citysnap.plans.parallel import each
-from citysnap.sources.tables import HourTable, conform
+from citysnap.sources.tables import HourTable, conform, spread
 
 
 @dataclass(frozen=True)
@@ -45,19 +45,6 @@ class FeedLoad:
     rows_after: int | None
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table read as fewer partitions than the cluster has cores.
-
-    A few large files (each a few row groups) would otherwise be parsed by
-    a few tasks; a big input already has enough partitions and is left as
-    it is, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def stage_responses(
     spark: SparkSession, responses: DataFrame, run_root: str, feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:
