@@ -40,11 +40,6 @@ def latest_per_area(
     return v.join(newest, [area_col, time_col], "left_semi")
 
 
-def snapshot(df: DataFrame, per_area: bool = False) -> DataFrame:
-    """``latest`` or, with ``per_area``, ``latest_per_area``."""
-    return latest_per_area(df) if per_area else latest(df)
-
-
 def latest_by_hour(
     history: DataFrame,
     compact: Callable[[DataFrame], DataFrame],

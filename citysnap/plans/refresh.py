@@ -90,7 +90,3 @@ def _write_models(
 
     return spark.createDataFrame(each(one, models), "table_name string, rows bigint")
 
-
-def silver_path(out_root: str, name: str) -> str:
-    return f"{out_root}/{name}"
-

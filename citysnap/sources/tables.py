@@ -115,12 +115,6 @@ class HourTable:
         rows = conform(df, self.columns, self.schema)
         return rows.withColumn(HOUR_COLUMN, poll_hour("CreateAt"))
 
-    def create(self) -> None:
-        """Create the folder, empty, if it does not exist yet."""
-        _write_options(self._stamped(self.spark.createDataFrame([], self.schema)), "append").parquet(
-            self.path
-        )
-
     def append(self, df: DataFrame) -> None:
         """Add rows (conformed to the table's columns) to their hours."""
         _write_options(self._stamped(df), "append").parquet(self.path)
