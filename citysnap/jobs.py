@@ -423,3 +423,8 @@ def late_landings(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
     """Polls landed more than once per area, with the number of distinct bodies."""
     return reports.duplicate_landings(read_table(spark, folder, "responses"))
+
+
+def poll_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Clock hours in which an area was not polled at all, as runs per area."""
+    return reports.poll_gaps(read_table(spark, folder, "responses"), _histories(spark, folder))
