@@ -284,7 +284,7 @@ def ingest_keep_extra(spark: SparkSession, folder: str) -> DataFrame:
     envelope.landed(responses, keep_sections=True).write.parquet(path)
     wide = widened_feeds(spark.read.parquet(path), FEEDS)
     root = run_dir(spark, "ingest-keep-extra")
-    loads = ingest(spark, responses, root, wide, given=_histories(spark, folder))
+    loads = ingest(spark, responses, root, wide, given=_histories(spark, folder), counts="after")
     rows = [
         (f.table, list(w.columns), added_columns(f, w), x.rows_after)
         for f, w, x in zip(FEEDS, wide, loads)
@@ -297,7 +297,7 @@ def ingest_keep_extra(spark: SparkSession, folder: str) -> DataFrame:
 def rebuild_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the nine histories from the landed responses alone; rows per section."""
     root = run_dir(spark, "rebuild-bronze")
-    loads = ingest(spark, read_table(spark, folder, "responses"), root, FEEDS)
+    loads = ingest(spark, read_table(spark, folder, "responses"), root, FEEDS, counts="after")
     return spark.createDataFrame(
         [(x.section, x.rows_after) for x in loads], "section string, rows bigint"
     )
@@ -318,7 +318,9 @@ def refresh_silver(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_run(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all landed responses, then refresh the current-state tables; rows per table."""
     root = run_dir(spark, "hourly-run")
-    loads = ingest(spark, read_table(spark, folder, "responses"), root, FEEDS, given=_histories(spark, folder))
+    loads = ingest(
+        spark, read_table(spark, folder, "responses"), root, FEEDS, given=_histories(spark, folder), counts="after"
+    )
     silver = refresh_store(spark, root, f"{root}/silver", SILVER_MODELS)
     bronze = spark.createDataFrame([(x.table, x.rows_after) for x in loads], "table_name string, rows bigint")
     return bronze.unionByName(silver)

@@ -67,13 +67,15 @@ def load_feed(
     staged: DataFrame,
     all_hours: bool = False,
     given: DataFrame | None = None,
-    counts: bool = True,
+    counts: bool | str = True,
 ) -> FeedLoad:
     """Merge a feed's new rows into its history; replace the hours touched (or all).
 
     ``given`` is an uncompacted history to start from instead of the stored
     table (which must then be empty); it is merged and stored in one write,
-    every hour compacted.  Without ``counts`` no rows are counted.
+    every hour compacted.  ``counts`` is True (count history before, new
+    records and history after), ``"after"`` (only the history after) or
+    False (nothing).
     """
     new = feed_rows(staged, feed)
     before = records = after = None
@@ -88,7 +90,7 @@ def load_feed(
         hours = [r[0] for r in new.select(poll_hour("CreateAt")).distinct().collect()]
         history = table.read(hours=hours)
         rewrite = bool(hours)
-    if counts:
+    if counts is True:
         before = (given if given is not None else table.read()).count()
         records = new.count()
     if rewrite:
@@ -106,7 +108,7 @@ def ingest(
     all_hours: bool = False,
     run_id: str | None = None,
     given: dict[str, DataFrame] | None = None,
-    counts: bool = True,
+    counts: bool | str = True,
 ) -> list[FeedLoad]:
     """Ingest ``responses`` into the history tables under ``store_root``.
 
@@ -116,7 +118,7 @@ def ingest(
     start a new store (see ``load_feed``).  ``run_id`` names the run's
     staging and quarantine folder (``<store_root>/_runs/<run_id>``);
     reusing it on a rerun replaces them.  ``counts`` adds row counts
-    before and after, and of new records, to the result.
+    before and after, and of new records, to the result (see ``load_feed``).
     """
     run_root = f"{store_root}/_runs/{run_id or uuid.uuid4().hex[:12]}"
     staged = stage_responses(spark, responses, run_root, feeds)
