@@ -31,7 +31,11 @@ rejected: ``scalar`` for other strings, numbers and ``true``,
 ``landed`` computes everything in one chain of projections with no filter,
 so each expensive value (the parse of a body, the type of a section) is
 computed once per row; callers that need many views of it store it once
-and read the columns they need.
+and read the columns they need.  Do not filter its result directly: the
+optimizer would push the predicate below the parse and evaluate it again.
+Select rows through ``section_rows``, ``envelope_rows`` or ``only_ok``
+(generators, which keep the parse in one place), or filter the stored
+result.
 """
 
 from __future__ import annotations

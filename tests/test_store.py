@@ -71,3 +71,14 @@ def test_missing_store_reads_empty(spark, scratch):
     table = HourTable.for_feed(spark, os.path.join(scratch, "nothing"), ROAD)
     assert table.read().count() == 0
     assert table.hours() == []
+
+
+def test_body_is_parsed_once(spark, data_root):
+    from citysnap.operators.envelope import envelope_rows, landed, rejected_sections, section_rows
+    from citysnap.sources.tables import read_table
+    responses = read_table(spark, os.path.join(data_root, "sf0.001"), "responses")
+    land = landed(responses)
+    for df in (land, section_rows(land), envelope_rows(land), rejected_sections(land)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") == 1, plan
+        assert plan.count("from_json(StructField(CITYDATA") == 1, plan
