@@ -1,8 +1,8 @@
 """Fetching each area's status document from the city API, in parallel.
 
-The area list is spread over at most ``max_parallel`` tasks (the number of
-requests in flight against the API), and each task requests its areas with
-``fetcher``.  Responses are returned with the poll time the caller passes in
+The area list is spread over ``max_parallel`` tasks, and each task requests
+its areas with ``fetcher``, a few at a time (the two together cap the
+requests in flight against the API).  Responses are returned with the poll time the caller passes in
 and the time they landed; the request address is never stored, because the
 base address may carry an API key.  Land the result once
 (``land_responses``) and parse from the landed copy: a retried task or a
@@ -15,6 +15,7 @@ import datetime as dt
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -62,7 +63,9 @@ def http_fetcher(timeout: float = 30.0, retries: int = 2) -> Fetcher:
     return fetch
 
 
-def _fetch_batches(fetcher: Fetcher, poll_time: dt.datetime) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _fetch_batches(
+    fetcher: Fetcher, poll_time: dt.datetime, per_task: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     schema = pa.schema(
         [
             ("AREA_CD", pa.string()),
@@ -75,20 +78,26 @@ def _fetch_batches(fetcher: Fetcher, poll_time: dt.datetime) -> Callable[[Iterat
     )
     created = poll_time if poll_time.tzinfo else poll_time.replace(tzinfo=dt.timezone.utc)
 
+    def timed(url: str) -> tuple[Fetched, dt.datetime]:
+        got = fetcher(url)
+        return got, dt.datetime.now(dt.timezone.utc)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            areas = batch.column("AREA_CD").to_pylist()
-            urls = batch.column("_url").to_pylist()
-            rows = {name: [] for name in schema.names}
-            for area, url in zip(areas, urls):
-                got = fetcher(url)
-                rows["AREA_CD"].append(area)
-                rows["CreateAt"].append(created)
-                rows["status_code"].append(got.status_code)
-                rows["body"].append(got.body)
-                rows["fetch_error"].append(got.error)
-                rows["landed_at"].append(dt.datetime.now(dt.timezone.utc))
-            yield pa.RecordBatch.from_pydict(rows, schema=schema)
+        with ThreadPoolExecutor(max_workers=max(1, per_task)) as pool:
+            for batch in batches:
+                areas = batch.column("AREA_CD").to_pylist()
+                results = list(pool.map(timed, batch.column("_url").to_pylist()))
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "AREA_CD": areas,
+                        "CreateAt": [created] * len(areas),
+                        "status_code": [got.status_code for got, _ in results],
+                        "body": [got.body for got, _ in results],
+                        "fetch_error": [got.error for got, _ in results],
+                        "landed_at": [at for _, at in results],
+                    },
+                    schema=schema,
+                )
 
     return run
 
@@ -99,12 +108,15 @@ def fetch_areas(
     poll_time: dt.datetime,
     fetcher: Fetcher | None = None,
     max_parallel: int = 16,
+    per_task: int = 4,
 ) -> DataFrame:
     """One response row per listed area, fetched on the executors.
 
     ``poll_time`` is the poll's ``CreateAt`` (one time for the whole poll,
-    the city's wall clock as if UTC).  The result is lazy: write it with
-    ``land_responses`` right away.
+    the city's wall clock as if UTC).  Requests run ``per_task`` at a time
+    inside each of ``max_parallel`` tasks, so at most
+    ``max_parallel * per_task`` are in flight against the API.  The result
+    is lazy: write it with ``land_responses`` right away.
     """
     fetch = fetcher or http_fetcher()
     requests = (
@@ -113,7 +125,7 @@ def fetch_areas(
         .withColumn("_url", request_url(base_url))
         .repartition(max_parallel)
     )
-    return requests.mapInArrow(_fetch_batches(fetch, poll_time), RESPONSE_DDL)
+    return requests.mapInArrow(_fetch_batches(fetch, poll_time, per_task), RESPONSE_DDL)
 
 
 def land_responses(responses: DataFrame, landing: str) -> None:
