@@ -69,3 +69,21 @@ def test_keep_extra_fields_widens_tables(spark, scratch):
     assert rows["S0"]["STAT_OPERATOR"] is None
     road = HourTable.for_feed(spark, scratch, by_section["ROAD_TRAFFIC_STTS"]).read().collect()
     assert road[0]["AVG_ROAD_DATA_ROAD_TRAFFIC_CONF"] == "high"
+
+
+def test_fetched_polls_stream_into_the_store(spark, scratch):
+    from citysnap.streaming.ingest import run_stream_ingest, table_counts
+
+    def fetch(url):
+        # Made-up documents: one charger per area and a road section.
+        area = url.rsplit("/", 1)[-1]
+        city = {"CHARGER_STTS": [{"STAT_ID": f"S{area}"}], "ROAD_TRAFFIC_STTS": {"AVG_ROAD_DATA": {"ROAD_TRAFFIC_SPD": "9"}}}
+        return Fetched(200, json.dumps({"CITYDATA": city}), None)
+
+    areas = spark.createDataFrame([("POI001",), ("POI002",)], "AREA_CD string")
+    for hour in (2, 3):
+        land_responses(fetch_areas(areas, "https://api.test", dt.datetime(2026, 3, 4, hour, 5), fetcher=fetch), f"{scratch}/landing")
+        run_stream_ingest(spark, f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ck")
+    counts = {r["table_name"]: r["rows"] for r in table_counts(spark, f"{scratch}/store").collect()}
+    assert counts["bronze_charger_stts"] == 4 and counts["bronze_road_traffic_stts"] == 4
+    assert counts["SILVER_CHARGER_TRAFFIC"] == 2
