@@ -192,3 +192,17 @@ def test_first_hourly_stream_out_of_order(spark, scratch):
     out = run_first_hourly(spark, f"{scratch}/road", f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
     got = [(r["window_start"], r["CreateAt"]) for r in out.collect()]
     assert got == [(at("10:00"), at("10:05"))]
+
+
+def test_first_hourly_stream_keeps_open_windows_across_restart(spark, scratch):
+    def rows(t):
+        return [tuple(at(t).replace(tzinfo=dt.timezone.utc) if c == "CreateAt" else ("POI001" if c == "AREA_CD" else t)
+                      for c in ROAD.columns)]
+
+    write_files(f"{scratch}/road", [rows("10:40"), rows("10:05")], ROAD_FIELDS)
+    first = run_first_hourly(spark, f"{scratch}/road", f"{scratch}/out", f"{scratch}/ck")
+    assert first.count() == 0
+    write_files(f"{scratch}/more", [rows("13:00")], ROAD_FIELDS)
+    os.replace(f"{scratch}/more/part-000.parquet", f"{scratch}/road/part-009.parquet")
+    second = run_first_hourly(spark, f"{scratch}/road", f"{scratch}/out", f"{scratch}/ck")
+    assert [(r["window_start"], r["CreateAt"]) for r in second.collect()] == [(at("10:00"), at("10:05"))]
