@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citysnap.llm.fingerprints import edited_fingerprints
+from citysnap.llm.labelled import in_fold, labelled_texts
+from citysnap.llm.language_id import LanguageModel, language_column
 from citysnap.llm.near_dedup import near_duplicates
+from citysnap.llm.quality import fit_quality, quality_column
 from citysnap.llm.substring_dedup import remove_repeated_passages
+from citysnap.llm.toxicity import ToxicityModel, toxicity_column
+
+#: Labelled documents that each classifier learns from, at most.
+TOXICITY_SAMPLE, LANGUAGE_SAMPLE, QUALITY_SAMPLE = 12_000, 6_000, 4_000
+#: Scores from which a document counts as label 1.
+TOXIC_FROM, GOOD_FROM = 0.7, 0.3
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -22,3 +32,36 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicate documents of every document, named by its smallest id."""
     return near_duplicates(read(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from two thirds of the labelled ones."""
+    docs, held_out = read(spark, folder, "documents"), in_fold("doc_id", 3, 1)
+    labels = read(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    model = ToxicityModel(labelled_texts(docs, labels, TOXICITY_SAMPLE))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_column(spark, model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of those that name theirs."""
+    docs, held_out = read(spark, folder, "documents"), in_fold("doc_id", 4, 2)
+    labels = docs.where(~held_out).select("doc_id", F.col("lang").alias("label"))
+    model = LanguageModel(labelled_texts(docs, labels, LANGUAGE_SAMPLE))
+    return docs.select("doc_id", held_out.alias("held_out"), language_column(spark, model, F.col("text")).alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def fingerprint_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and its likeness to that of an edited copy and of the next document."""
+    found = edited_fingerprints(read(spark, folder, "documents"))
+    edited = F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256")
+    return found.select("doc_id", "n_chars", edited, "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is a good one, learned from four fifths of the labelled ones."""
+    docs, held_out = read(spark, folder, "documents"), in_fold("doc_id", 5, 0)
+    labels = read(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    model = fit_quality(labelled_texts(docs, labels, QUALITY_SAMPLE))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_column(spark, model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))

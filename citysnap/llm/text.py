@@ -72,15 +72,40 @@ def chunks(texts: Iterable[str | None], size: int = CHUNK_BYTES) -> Iterator[lis
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of all texts in order, and the number of words of each text."""
-    buffer = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
-    space = _SPACE[buffer]
-    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
-    first, end = edges[0::2], edges[1::2]
-    powers = _BYTES.to(len(buffer))
-    sums = np.cumsum(_BYTE[buffer] * powers.up[: len(buffer)])
-    hashes = mix((sums[end - 1] - sums[first - 1]) * powers.down[first])
-    bounds = np.cumsum([1, *(len(t) + 1 for t in texts)])
-    return hashes, np.diff(np.searchsorted(first, bounds))
+    joined = Joined(texts)
+    first, end = joined.words()
+    return joined.hashes(first, end), np.diff(np.searchsorted(first, joined.bounds))
+
+
+class Joined:
+    """Texts joined by line feeds, with running sums from which the hash of any span is read.
+
+    ``bounds`` has the place where each text starts, and one past the last.
+    """
+
+    def __init__(self, texts: list[bytes]) -> None:
+        self.buffer = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
+        self.space = _SPACE[self.buffer]
+        self.bounds = np.cumsum([1, *(len(t) + 1 for t in texts)])
+        self.powers = _BYTES.to(len(self.buffer))
+        self.sums = np.cumsum(_BYTE[self.buffer] * self.powers.up[: len(self.buffer)])
+
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word starts and ends."""
+        edges = np.flatnonzero(self.space[1:] != self.space[:-1]) + 1
+        return edges[0::2], edges[1::2]
+
+    def hashes(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end - 1] - self.sums[first - 1]) * self.powers.down[first])
+
+    def grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of the ``size`` bytes from each place on, and whether white space stands at their ends only."""
+        n = len(self.buffer) - size
+        inner = np.zeros(n, bool)
+        for k in range(1, size - 1):
+            inner |= self.space[1 + k : 1 + k + n]
+        inner[-size:] = True
+        return mix((self.sums[size : size + n] - self.sums[:n]) * self.powers.down[1 : n + 1]), ~inner
 
 
 def window_hashes(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
