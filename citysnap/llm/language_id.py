@@ -83,7 +83,8 @@ class LanguageModel:
         words = Counter(LETTERS.findall(text.lower())) if isinstance(text, str) else None
         if not words or not self.languages:
             return "und", 0.0
-        total = np.fromiter(words.values(), np.float32, len(words)) @ self.votes[self._rows(words)]
+        rows = self._rows(words)
+        total = np.fromiter(words.values(), np.float32, len(words)) @ self.votes[rows]
         chance = np.exp(total - total.max())
         return self.languages[int(chance.argmax())], float(chance.max() / chance.sum())
 
