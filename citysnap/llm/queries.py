@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from citysnap.llm.fingerprints import edited_fingerprints
 from citysnap.llm.labelled import in_fold, labelled_texts
 from citysnap.llm.language_id import LanguageModel, language_column
+from citysnap.llm.mixing import planned
 from citysnap.llm.near_dedup import near_duplicates
 from citysnap.llm.quality import fit_quality, quality_column
+from citysnap.llm.sentencepiece_codec import Vocabulary, decode_column, default_model, encode_column
 from citysnap.llm.substring_dedup import remove_repeated_passages
 from citysnap.llm.toxicity import ToxicityModel, toxicity_column
+from citysnap.llm.vector_dedup import linked_vectors
+from citysnap.llm.warc import read_archives, write_archives
 
 #: Labelled documents that each classifier learns from, at most.
 TOXICITY_SAMPLE, LANGUAGE_SAMPLE, QUALITY_SAMPLE = 12_000, 6_000, 4_000
@@ -65,3 +69,39 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_quality(labelled_texts(docs, labels, QUALITY_SAMPLE))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_column(spark, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as a record of a web archive, as read back from the archives."""
+    pages = read_archives(write_archives(spark, read(spark, folder, "pages")))
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def source_weights(sources: list[str | None]) -> list[float]:
+    """Weights 5, 2 and 1 in turn."""
+    return [(5.0, 2.0, 1.0)[i % 3] for i in range(len(sources))]
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of 150% of all takes from each document."""
+    docs = planned(read(spark, folder, "documents"), source_weights)
+    return docs.select("doc_id", "source", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between embeddings of one label with a cosine of 0.93 or more, and what they connect."""
+    found = linked_vectors(read(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of each document, and whether decoding them restores it."""
+    return encoded(spark, read(spark, folder, "documents"))
+
+
+def encoded(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """doc_id, ``ids``, ``n_tokens`` and ``restored`` of every document; a null text has none of them."""
+    vocabulary = Vocabulary(default_model())
+    coded = docs.select("doc_id", "text", encode_column(spark, vocabulary, F.col("text")).alias("ids"))
+    restored = decode_column(spark, vocabulary, F.col("ids")) == F.col("text")
+    return coded.select("doc_id", "ids", F.when(F.col("ids").isNotNull(), F.size("ids")).alias("n_tokens"), restored.alias("restored"))
