@@ -48,8 +48,13 @@ def marked_revisits(pages: DataFrame) -> DataFrame:
 
 
 def build_dictionary(pages: DataFrame) -> bytes:
-    """A dictionary from the records of a fixed sample of pages; without enough of them, their text itself."""
-    sample = pages.where("html is not null").select("page_id", "url", "html").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES).collect()
+    """A dictionary from the records of a fixed sample of pages; without enough of them, their text itself.
+
+    The sample is drawn from the ids, so that only its own pages reach the driver.
+    """
+    chosen = pages.where("html is not null and page_id is not null").select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES)
+    found = pages.where("html is not null").select("page_id", "url", "html").join(F.broadcast(chosen), "page_id").collect()
+    sample = sorted(found, key=lambda r: (r.page_id, r.html))
     records = [record(r.page_id, r.url, r.html.encode("utf-8", "surrogatepass"), "0" * 40, None, "1970-01-01T00:00:00Z") for r in sample]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, records, k=512, d=8).as_bytes()
