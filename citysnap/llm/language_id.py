@@ -56,7 +56,7 @@ class LanguageModel:
             for key, times in counts[language].items():
                 seen[key][k] = times
         kept = [key for key, times in seen.items() if sum(times) >= least]
-        rates = (np.array([seen[key] for key in kept], np.float64).reshape(-1, len(totals)) + 0.1) / totals
+        rates = (np.array([seen[key] for key in kept], np.float64).reshape(len(kept), len(totals)) + 0.1) / totals
         return {key: row for row, key in enumerate(kept)}, np.log(rates / rates.sum(axis=1, keepdims=True)).astype(np.float32)
 
     def _rows(self, words: Counter) -> list[int]:

@@ -141,7 +141,7 @@ class Vocabulary:
             gone = np.append(False, take[:-1])
             length = length + np.where(take, np.append(length[1:], 0), 0)
             stays = going & ~gone
-            changed = (take | np.append(take[2:], [False, False]) | np.append(take[1:], False))[stays]
+            changed = (take | np.append(take[1:], False))[stays]
             start, length, word, merged = start[stays], length[stays], word[stays], merged[stays]
             redo = np.flatnonzero(changed)
             near = np.minimum(redo + 1, len(word) - 1)

@@ -100,7 +100,7 @@ class Joined:
 
     def grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash of the ``size`` bytes from each place on, and whether white space stands at their ends only."""
-        n = len(self.buffer) - size
+        n = max(0, len(self.buffer) - size)
         inner = np.zeros(n, bool)
         for k in range(1, size - 1):
             inner |= self.space[1 + k : 1 + k + n]
