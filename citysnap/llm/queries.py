@@ -11,7 +11,7 @@ from citysnap.llm.language_id import LanguageModel, language_column
 from citysnap.llm.mixing import planned
 from citysnap.llm.near_dedup import near_duplicates
 from citysnap.llm.quality import fit_quality, quality_column
-from citysnap.llm.sentencepiece_codec import Vocabulary, decode_column, default_model, encode_column
+from citysnap.llm.sentencepiece_codec import Vocabulary, default_model, encoded
 from citysnap.llm.substring_dedup import remove_repeated_passages
 from citysnap.llm.toxicity import ToxicityModel, toxicity_column
 from citysnap.llm.vector_dedup import linked_vectors
@@ -96,12 +96,4 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether decoding them restores it."""
-    return encoded(spark, read(spark, folder, "documents"))
-
-
-def encoded(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """doc_id, ``ids``, ``n_tokens`` and ``restored`` of every document; a null text has none of them."""
-    vocabulary = Vocabulary(default_model())
-    coded = docs.select("doc_id", "text", encode_column(spark, vocabulary, F.col("text")).alias("ids"))
-    restored = decode_column(spark, vocabulary, F.col("ids")) == F.col("text")
-    return coded.select("doc_id", "ids", F.when(F.col("ids").isNotNull(), F.size("ids")).alias("n_tokens"), restored.alias("restored"))
+    return encoded(read(spark, folder, "documents"), Vocabulary(default_model()))

@@ -17,16 +17,19 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Bytes of text whose words are encoded together, and bytes of distinct words in one suffix array.
-BATCH_BYTES, INDEX_BYTES = 8 << 20, 1 << 19
+#: Characters of text that are encoded together, and bytes of distinct words in one suffix array.
+BATCH_CHARS, INDEX_BYTES = 4 << 20, 1 << 19
+#: Words whose ids a task remembers.
+REMEMBERED = 700_000
 
 _LENGTH = 64  # longer pieces than this many bytes are not supported
 
@@ -57,21 +60,38 @@ class Vocabulary:
         equal = {s for s, n in zip(*np.unique(self.scores, return_counts=True), strict=True) if n > 1}
         self.single = np.array([self.pieces[i] in single or scores[self.pieces[i]] in equal for i in self.ids])
         spaces = max((len(p) for p in scores if not p.strip(b" ")), default=1)
+        self._forget()
         self.word = re.compile(rf" {{{spaces}}}(?= )| {{0,{spaces}}}[^ ]+| +")
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """The ids of each text; a null text has none, an empty one an empty list."""
-        number: defaultdict[str, int] = defaultdict(count().__next__)
-        cut = [np.fromiter(map(number.__getitem__, self.word.findall(" " + t.replace("▁", " "))), np.int64) if t else np.empty(0, np.int64) for t in texts]
-        flat, ends = self._words([w.encode("utf-8", "surrogatepass") for w in number])
-        starts, sizes = np.append(0, ends)[:-1], np.diff(ends, prepend=0)
+        if len(self.ends) > REMEMBERED:
+            self._forget()
+        cut = [np.fromiter(map(self.number.__getitem__, self.word.findall(" " + t.replace("▁", " "))), np.int64) if t else np.empty(0, np.int64) for t in texts]
+        new = [w.encode("utf-8", "surrogatepass") for w in islice(self.number, len(self.ends), None)]
+        flat, ends = self._words(new)
+        self.ends = np.concatenate([self.ends, ends + len(self.flat)])
+        self.flat = np.concatenate([self.flat, flat])
+        sizes = np.diff(self.ends, prepend=0)
         result: list[np.ndarray | None] = []
         for text, words in zip(texts, cut, strict=True):
             size = sizes[words]
-            at = np.repeat(starts[words] - np.cumsum(size) + size, size) + np.arange(size.sum())
-            result.append(None if text is None else flat[at])
+            upto = np.cumsum(size)
+            result.append(None if text is None else self.flat[np.repeat(self.ends[words] - upto, size) + np.arange(upto[-1] if len(upto) else 0)])
         return result
 
+    def _forget(self) -> None:
+        """Start over with no word known."""
+        self.number: defaultdict[str, int] = defaultdict(count().__next__)
+        self.flat, self.ends = np.empty(0, np.int32), np.empty(0, np.int64)
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k not in ("number", "flat", "ends")}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._forget()
+
     def decode(self, ids: list[int] | np.ndarray | None) -> str | None:
         """The text of the ids, without the space that encoding puts before it."""
         if ids is None:
@@ -95,9 +115,7 @@ class Vocabulary:
 
     def _edges(self, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every occurrence of a piece as position times 64 plus length, ascending, and the piece's row."""
-        suffixes = np.ndarray(len(joined) - _LENGTH, f"S{_LENGTH}", joined, strides=(1,))
-        order = np.argsort(suffixes, kind="stable")
-        suffixes = suffixes[order]
+        suffixes, order = _suffix_array(joined)
         low = np.searchsorted(suffixes, self.sorted)
         times = np.searchsorted(suffixes, np.char.add(self.sorted, b"\xff\xff").astype(f"S{_LENGTH}")) - low
         piece = np.repeat(np.arange(len(low)), times)
@@ -158,28 +176,62 @@ class Vocabulary:
         return ids.astype(np.int32), np.bincount(in_word, minlength=len(words))
 
 
+def _suffix_array(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first bytes of all suffixes, ascending, and where each begins: by 16 bytes first, then ties by the rest."""
+    n = len(joined) - _LENGTH
+    head, more = (np.ndarray(n, ">u8", joined, offset, (1,)).astype(np.uint64) for offset in (0, 8))
+    order = np.lexsort((more, head))
+    new = np.append(True, (head[order[1:]] != head[order[:-1]]) | (more[order[1:]] != more[order[:-1]]))
+    tied = np.flatnonzero(~(new & np.append(new[1:], True)))
+    suffixes = np.ndarray(n, f"S{_LENGTH}", joined, strides=(1,))
+    order[tied] = order[tied][np.lexsort((suffixes[order[tied]], np.cumsum(new)[tied]))]
+    return suffixes[order], order
+
+
 def default_model() -> str:
     """The byte-pair model in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_column(spark: SparkSession, vocabulary: Vocabulary, text: Column) -> Column:
-    """The ids of each text as an array."""
-    shared = spark.sparkContext.broadcast(vocabulary)
+def batches_of(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """The texts in order, in lists of about BATCH_CHARS characters."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text or "")
+        if size > BATCH_CHARS:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def encoded(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """doc_id, ``ids``, ``n_tokens`` and ``restored`` of every document.
+
+    ``restored`` tells whether decoding the ids gives the text back, which
+    fails only for texts that hold the model's own space sign.  A null text
+    has null in all three.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = shared.value
         for batch in batches:
-            ids, held, size = [], [], 0
-            for text in batch:
-                held.append(text)
-                size += len(text or "")
-                if size > BATCH_BYTES:
-                    ids += shared.value.encode(held)
-                    held, size = [], 0
-            yield pd.Series(ids + shared.value.encode(held), dtype=object)
-
-    return encode(text)
+            done = 0
+            for texts in batches_of(batch.column(1).to_pylist()):
+                ids = codec.encode(texts)
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch.column(0).slice(done, len(texts)),
+                        "ids": pa.array(ids, pa.list_(pa.int32())),
+                        "n_tokens": pa.array([None if x is None else len(x) for x in ids], pa.int32()),
+                        "restored": pa.array([None if x is None else codec.decode(x) == t for x, t in zip(ids, texts, strict=True)], pa.bool_()),
+                    }
+                )
+                done += len(texts)
+
+    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(encode, "doc_id long, ids array<int>, n_tokens int, restored boolean")
 
 
 def decode_column(spark: SparkSession, vocabulary: Vocabulary, ids: Column) -> Column:

@@ -15,6 +15,7 @@ from citysnap.llm.labelled import labelled_texts
 from citysnap.llm.mixing import mixed
 from citysnap.llm.near_dedup import drop_near_duplicates
 from citysnap.llm.quality import fit_quality, quality_column
+from citysnap.llm.sentencepiece_codec import Vocabulary, default_model, encoded
 from citysnap.llm.storage import stored
 from citysnap.llm.substring_dedup import remove_repeated_passages
 
@@ -48,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document of the mix, with the text checked against their decoding."""
-    return queries.encoded(spark, docs)
+    return encoded(docs, Vocabulary(default_model()))
 
 
 STAGES = [

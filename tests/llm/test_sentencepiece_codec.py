@@ -6,7 +6,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from citysnap.llm.sentencepiece_codec import Vocabulary, decode_column, default_model, encode_column
+from citysnap.llm.sentencepiece_codec import Vocabulary, decode_column, default_model, encoded
 
 ODD = ["", " ", "  ", "a", " a  b \n c\t", "ﬁ é é Ａ　x", "a\x00b", "<s> <0x0A>", "a" * 3000, "-" * 500, " " * 50 + "x", " " * 100, " " * 17 + "\U0001f642", "aab" * 300]
 
@@ -26,8 +26,18 @@ def test_equals_the_library(vocabulary):
 
 
 def test_columns(spark, vocabulary):
-    docs = spark.createDataFrame([(t, 1) for t in [*ODD, None]], "text string, ids int")
-    coded = docs.select("text", encode_column(spark, vocabulary, F.col("text")).alias("ids"))
-    rows = coded.select("text", "ids", decode_column(spark, vocabulary, F.col("ids")).alias("back")).collect()
-    assert len(rows) == len(ODD) + 1 and all(r.text == r.back for r in rows)
-    assert [r.ids for r in rows if r.text is None] == [None]
+    texts = dict(enumerate([*ODD, None, "a▁b"]))
+    docs = spark.createDataFrame([(i, t, 1) for i, t in texts.items()], "doc_id long, text string, ids int")
+    coded = encoded(docs, vocabulary)
+    rows = coded.select("*", decode_column(spark, vocabulary, F.col("ids")).alias("back")).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        text = texts[r.doc_id]
+        assert r.back == (text and text.replace("▁", " "))
+        assert (r.n_tokens, r.restored) == ((None, None) if text is None else (len(r.ids), "▁" not in text))
+
+
+def test_forgets_words(vocabulary, monkeypatch):
+    monkeypatch.setattr("citysnap.llm.sentencepiece_codec.REMEMBERED", 3)
+    texts = ["one two three", "four five six seven", "one nine", ""] * 3
+    assert [vocabulary.decode(vocabulary.encode([t])[0]) for t in texts] == texts
