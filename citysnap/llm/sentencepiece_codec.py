@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Characters of text that are encoded together, and bytes of distinct words in one suffix array.
-BATCH_CHARS, INDEX_BYTES = 4 << 20, 1 << 19
+BATCH_CHARS, INDEX_BYTES = 4 << 20, 1 << 18
 #: Words whose ids a task remembers.
 REMEMBERED = 700_000
 
