@@ -430,3 +430,8 @@ def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
 def poll_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Clock hours in which an area was not polled at all, as runs per area."""
     return reports.poll_gaps(read_table(spark, folder, "responses"), _histories(spark, folder))
+
+
+def stale_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per current-state table, how far its newest poll lies behind the newest accepted response."""
+    return reports.stale_current_state(read_table(spark, folder, "responses"), _histories(spark, folder))

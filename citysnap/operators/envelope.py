@@ -15,8 +15,10 @@ Each rejected response gets one reason, checked in this order:
 Two JVM-side parsers are used, each for what it does exactly:
 
 * ``try_parse_json`` (variant) gives the JSON *type* of every value.  The
-  body is wrapped as ``[body]`` and must come back as a one-element array,
-  which rejects trailing content that a plain parse would ignore.
+  body is wrapped as ``[body, hash of body]`` and must come back as an array
+  of two that ends with the hash, which rejects trailing content that a
+  plain parse would ignore, a stray ``]`` included.  A repeated key is
+  allowed; its last value counts.
 * ``from_json`` with string-typed fields gives each section's records with
   every field as its JSON text (numbers keep their written form, e.g.
   ``-0.0`` and ``1.0``, which a variant would normalise; arrays become
@@ -82,12 +84,14 @@ def landed(
     Envelope and section columns are NULL for rejected responses.  With
     ``keep_sections`` each section's variant value is kept as ``section_S``.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body, error = F.col("body"), F.col("fetch_error")
+    wrapped = F.concat(F.lit("["), body, F.lit(","), F.xxhash64(body).cast("string"), F.lit("]"))
     df = responses.select(
         *RESPONSE_ID,
         "body",
         "fetch_error",
-        F.when(error.isNull() & (F.length(body) > 0), F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))).alias("_doc"),
+        F.when(error.isNull() & (F.length(body) > 0), F.try_parse_json(wrapped)).alias("_doc"),
     )
     doc = F.col("_doc")
     df = df.select(
@@ -95,7 +99,7 @@ def landed(
         "body",
         "fetch_error",
         _vget(doc, "$[0]").isNull().alias("_no_value"),
-        _vget(doc, "$[1]").alias("_second"),
+        (F.coalesce(F.try_variant_get(doc, "$[1]", "bigint") == F.xxhash64(body), F.lit(False)) & _vget(doc, "$[2]").isNull()).alias("_whole"),
         F.schema_of_variant(_vget(doc, "$[0]")).alias("_top"),
         _vget(doc, "$[0].CITYDATA").alias("_cd"),
         _vget(doc, "$[0].CITYDATA.AREA_NM").alias("_name"),
@@ -105,7 +109,7 @@ def landed(
     status = (
         F.when(error.isNotNull(), "fetch_error")
         .when(body.isNull() | (F.length(body) == 0), "empty")
-        .when(~F.col("_parsed") | F.col("_no_value") | F.col("_second").isNotNull(), "malformed")
+        .when(~F.col("_parsed") | F.col("_no_value") | ~F.col("_whole"), "malformed")
         .when(
             ~F.col("_top").startswith("OBJECT<")
             | F.col("_cd").isNull()

@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import dataclasses
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 
 from citysnap.feeds import FEEDS, Feed
 from citysnap.operators.profile import field_values, record_values
+from citysnap.sources.tables import HourTable
 
 
 def extra_paths(land: DataFrame, feeds: Sequence[Feed] = FEEDS) -> dict[str, list[tuple[str, ...]]]:
@@ -24,8 +26,9 @@ def extra_paths(land: DataFrame, feeds: Sequence[Feed] = FEEDS) -> dict[str, lis
 
     Only the distinct paths reach the driver: a short list, whatever the
     number of records.  A path that is also the parent of another path
-    (a field that is an object in some records and a value in others) is
-    left out, since it cannot be both a column and a parent.
+    (a field that is an object in some records and null or a value in
+    others) gives way to the fields below it.  Of names that differ only in
+    upper and lower case the first stays, a fixed column's before others.
     """
     paths = field_values(record_values(land, feeds)).select("section", "field").distinct()
     found: dict[str, list[tuple[str, ...]]] = {f.section: [] for f in feeds}
@@ -34,36 +37,54 @@ def extra_paths(land: DataFrame, feeds: Sequence[Feed] = FEEDS) -> dict[str, lis
     out = {}
     for f in feeds:
         declared = {f.path(c) for c in f.columns}
-        names = {c.lower() for c in f.columns}
+        spelled = {".".join(p).lower() for p in declared}
         all_paths = set(found[f.section])
         keep = []
         for p in sorted(all_paths):
-            if p in declared or "_".join(p).lower() in names:
+            if p in declared or "_".join(p) in f.columns:
                 continue
             if any(q[: len(p)] == p and q != p for q in all_paths):
                 continue
-            if any(p[:i] in all_paths for i in range(1, len(p))):
-                continue
-            keep.append(p)
+            if ".".join(p).lower() not in spelled:
+                spelled.add(".".join(p).lower())
+                keep.append(p)
         out[f.section] = keep
     return out
 
 
 def widen(feed: Feed, paths: Sequence[tuple[str, ...]]) -> Feed:
-    """The feed with ``paths`` appended as ``PARENT_FIELD`` text columns."""
+    """The feed with ``paths`` appended as ``PARENT_FIELD`` text columns.
+
+    A nested field whose joined name is taken gets a number behind it.
+    """
     columns = list(feed.columns)
     mapping = dict(feed.paths)
     for p in paths:
-        name = "_".join(p)
+        name, taken = "_".join(p), {c.lower() for c in columns}
+        if name.lower() in taken:
+            name = next(f"{name}_{k}" for k in count(2) if f"{name}_{k}".lower() not in taken)
         columns.append(name)
-        if len(p) > 1:
+        if p != (name,):
             mapping[name] = p
     return dataclasses.replace(feed, columns=tuple(columns), paths=mapping)
 
 
-def widened_feeds(land: DataFrame, feeds: Sequence[Feed] = FEEDS) -> list[Feed]:
+def widened_feeds(land: DataFrame, feeds: Sequence[Feed] = FEEDS, store_root: str | None = None) -> list[Feed]:
+    """The feeds with every field of the records, and with every column already stored under ``store_root``.
+
+    Pass the store's folder when it exists: a column that an earlier batch
+    added then stays, also when this batch has no such field.
+    """
     extras = extra_paths(land, feeds)
-    return [widen(f, extras[f.section]) for f in feeds]
+    wide = [widen(f, extras[f.section]) for f in feeds]
+    if store_root is None:
+        return wide
+    return [_with_stored(f, HourTable.for_feed(land.sparkSession, store_root, f).stored_columns()) for f in wide]
+
+
+def _with_stored(feed: Feed, stored: Sequence[str]) -> Feed:
+    known = {c.lower() for c in feed.columns}
+    return dataclasses.replace(feed, columns=(*feed.columns, *(c for c in stored if c.lower() not in known)))
 
 
 def added_columns(feed: Feed, wide: Feed) -> list[str]:

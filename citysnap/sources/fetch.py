@@ -12,6 +12,7 @@ second reader would otherwise repeat requests.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -43,22 +44,29 @@ RESPONSE_DDL = (
 def http_fetcher(timeout: float = 30.0, retries: int = 2) -> Fetcher:
     """A fetcher using ``urllib``: HTTP(S) or ``file://`` addresses.
 
-    An HTTP error status still returns its body; a connection failure after
-    ``retries`` further attempts returns the error text instead.
+    An HTTP error status still returns its body.  After ``retries`` further
+    attempts any other failure returns its kind instead, without the address,
+    which may carry an API key.
     """
 
+    def read(url: str) -> Fetched:
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as resp:
+                return Fetched(resp.getcode() or 200, resp.read().decode("utf-8", "replace"), None)
+        except urllib.error.HTTPError as exc:
+            return Fetched(exc.code, exc.read().decode("utf-8", "replace"), None)
+
     def fetch(url: str) -> Fetched:
-        last = None
+        failure = None
         for _ in range(retries + 1):
             try:
-                with urllib.request.urlopen(url, timeout=timeout) as resp:
-                    code = resp.getcode()
-                    return Fetched(200 if code is None else code, resp.read().decode("utf-8", "replace"), None)
-            except urllib.error.HTTPError as exc:
-                return Fetched(exc.code, exc.read().decode("utf-8", "replace"), None)
-            except (urllib.error.URLError, OSError) as exc:
-                last = f"{type(exc).__name__}: {getattr(exc, 'reason', exc)}"
-        return Fetched(None, None, last)
+                return read(url)
+            except (OSError, http.client.HTTPException, ValueError) as exc:
+                reason = getattr(exc, "reason", exc)
+                detail = getattr(reason, "strerror", None)
+                failure = type(reason).__name__ if isinstance(reason, Exception) else type(exc).__name__
+                failure = f"{failure}: {detail}" if detail else failure
+        return Fetched(None, None, failure)
 
     return fetch
 

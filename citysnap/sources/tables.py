@@ -11,6 +11,7 @@ place because Spark moves new files in only when the job commits.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -108,8 +109,15 @@ class HourTable:
         return df if with_hour else df.drop(HOUR_COLUMN)
 
     def hours(self) -> list[int]:
-        """Hours that hold rows; reads only partition values."""
-        return sorted(r[0] for r in self.read(with_hour=True).select(HOUR_COLUMN).distinct().collect())
+        """Hours that hold files, taken from the file names; no file is opened."""
+        found = (re.search(rf"/{HOUR_COLUMN}=(-?\d+)/", path) for path in self.read(with_hour=True).inputFiles())
+        return sorted({int(hour[1]) for hour in found if hour})
+
+    def stored_columns(self) -> list[str]:
+        """Names of all columns in the stored files, declared or not; none for a table that does not exist yet."""
+        if not self.hours():
+            return []
+        return [c for c in self.spark.read.option("mergeSchema", "true").parquet(self.path).columns if c != HOUR_COLUMN]
 
     def _stamped(self, df: DataFrame) -> DataFrame:
         rows = conform(df, self.columns, self.schema)

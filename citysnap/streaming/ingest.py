@@ -42,15 +42,19 @@ def run_stream_ingest(
     """Process every response available at ``landing`` (a folder or glob), then stop.
 
     Uses ``trigger(availableNow=True)``, so a scheduler can run it hourly
-    and each run continues where the checkpoint left off.
+    and each run continues where the checkpoint left off.  A run that finds
+    nothing new still rebuilds the current-state tables, so they exist and
+    agree with the histories after every run.
     """
     silver_root = f"{store_root}/silver"
+    ingested: list[int] = []
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
         ingest(spark, batch, store_root, FEEDS, run_id=f"epoch-{epoch_id}", counts=False)
         refresh_store(spark, store_root, silver_root, SILVER_MODELS)
+        ingested.append(epoch_id)
 
     reader = spark.readStream.schema(RESPONSE_SCHEMA)
     if max_files_per_trigger:
@@ -63,16 +67,12 @@ def run_stream_ingest(
         .start()
     )
     query.awaitTermination()
+    if not ingested:
+        refresh_store(spark, store_root, silver_root, SILVER_MODELS)
 
 
 def table_counts(spark: SparkSession, store_root: str) -> DataFrame:
     """Rows of the nine history tables and the four current-state tables."""
     rows = [(f.table, HourTable.for_feed(spark, store_root, f).read().count()) for f in FEEDS]
-    for m in SILVER_MODELS:
-        path = f"{store_root}/silver/{m.name}"
-        try:
-            n = spark.read.parquet(path).count()
-        except Exception:
-            n = 0
-        rows.append((m.name, n))
+    rows += [(m.name, spark.read.parquet(f"{store_root}/silver/{m.name}").count()) for m in SILVER_MODELS]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
