@@ -20,10 +20,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citysnap.llm.columns import ASIDE, set_aside
+
 #: Blocks of a source, and parts of the block that is taken in part.
 BLOCKS, PARTS = 64, 64
 WORD = r"[^\x20\x09-\x0D]+"
 _PLAN = "source string, block int, source_size long, target double, shards array<int>, parts array<int>, part_shard int"
+#: Columns that a plan adds.
+ADDED = ("size", "source_size", "target", "shards")
 
 
 def targets(sizes: list[int], weights: list[float], share: float, most: float) -> np.ndarray:
@@ -60,8 +64,8 @@ def planned(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]], s
     give the same mix in every run, whatever their order.  Input columns
     named like an added one are replaced.
     """
-    docs = docs.drop("size", "source_size", "target", "shards")
-    place = F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns))
+    docs = docs.drop(*ADDED)
+    place = F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns if not c.startswith(ASIDE)))
     docs = docs.withColumn("size", F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")).withColumn("_place", place)
     docs = docs.withColumn("_block", F.expr(f"int(pmod(_place, {BLOCKS}))")).withColumn("_part", F.expr(f"int(pmod(shiftright(_place, 20), {PARTS}))"))
     plan = _plan(docs, source_col, weigh, share, most, shard_words, np.random.default_rng(seed))
@@ -73,8 +77,9 @@ def planned(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]], s
 
 def mixed(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]], **options) -> DataFrame:
     """The mix itself: each document once for every time it is taken, shard by shard in random order."""
-    names = [F.col(f"`{c}`") for c in docs.columns]
-    taken = planned(docs, weigh, **options).select(*names, F.posexplode("shards").alias("_copy", "_shard"))
+    docs, own = set_aside(docs, ADDED)
+    taken = planned(docs, weigh, **options).select(*own.values(), F.posexplode("shards").alias("_copy", "_shard"))
+    names = [F.col(f"`{c}`") for c in own]
     order = F.xxhash64("_shard", "_copy", *names)
     return taken.repartition("_shard").withColumn("_order", order).sortWithinPartitions("_shard", "_order").select(*names)
 

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citysnap.llm import queries
+from citysnap.llm.columns import set_aside
 from citysnap.llm.labelled import labelled_texts
 from citysnap.llm.mixing import mixed
 from citysnap.llm.near_dedup import drop_near_duplicates
 from citysnap.llm.quality import fit_quality, quality_column
 from citysnap.llm.sentencepiece_codec import Vocabulary, default_model, encoded
 from citysnap.llm.storage import stored
-from citysnap.llm.substring_dedup import remove_repeated_passages
+from citysnap.llm.substring_dedup import ADDED, remove_repeated_passages
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,12 +35,12 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the passages that stand in an earlier document; other texts stay as they are."""
-    cut = remove_repeated_passages(docs)
+    docs, own = set_aside(docs, ADDED)
     changed = F.col("n_removed") > 0
-    cut = cut.withColumn("text", F.when(changed, F.col("kept_text")).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(changed, F.char_length("text")).otherwise(F.col("n_chars")))
-    return cut.select(docs.columns)
+    own["text"] = F.when(changed, F.col("kept_text")).otherwise(F.col("text")).alias("text")
+    if "n_chars" in own:
+        own["n_chars"] = F.when(changed, F.char_length("kept_text")).otherwise(F.col("n_chars")).alias("n_chars")
+    return remove_repeated_passages(docs).select(*own.values())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
