@@ -43,27 +43,6 @@ class Feed:
     def path(self, column: str) -> tuple[str, ...]:
         return self.paths.get(column, (column,))
 
-    @property
-    def record_schema(self) -> T.StructType:
-        """Schema of one record as it is parsed: text leaves, nested objects as structs."""
-        tree: dict = {}
-        for c in self.text_columns:
-            node = tree
-            *parents, leaf = self.path(c)
-            for p in parents:
-                node = node.setdefault(p, {})
-            node[leaf] = None
-
-        def build(node: dict) -> T.StructType:
-            return T.StructType(
-                [
-                    T.StructField(k, T.StringType() if v is None else build(v))
-                    for k, v in node.items()
-                ]
-            )
-
-        return build(tree)
-
     @property
     def schema(self) -> T.StructType:
         return T.StructType(

@@ -79,6 +79,15 @@ def keep_first_hourly(
     return df.withColumn("_seq", F.row_number().over(w)).where(F.col("_seq") == 1).drop("_seq")
 
 
+def first_areas(df: DataFrame, feed: Feed) -> DataFrame:
+    """Key, ``CreateAt`` and ``AREA_CD`` of the rows that ``compact_feed`` keeps, reading no other column.
+
+    The other columns only break ties between rows that are equal in these.
+    """
+    columns = list(dict.fromkeys((*feed.keys, "CreateAt", "AREA_CD")))
+    return keep_first_hourly(df.select(*columns), feed.keys, columns).select(*columns)
+
+
 def compact_feed(df: DataFrame, feed: Feed) -> DataFrame:
     """``keep_first_hourly`` with the feed's key, returning its fixed columns in order."""
     return keep_first_hourly(df, feed.keys, feed.columns).select(*feed.columns)

@@ -19,10 +19,15 @@ Two JVM-side parsers are used, each for what it does exactly:
   of two that ends with the hash, which rejects trailing content that a
   plain parse would ignore, a stray ``]`` included.  A repeated key is
   allowed; its last value counts.
-* ``from_json`` with string-typed fields gives each section's records with
-  every field as its JSON text (numbers keep their written form, e.g.
-  ``-0.0`` and ``1.0``, which a variant would normalise; arrays become
-  compact JSON; strings stay as they are).
+* ``from_json`` into text gives each field as its JSON text: numbers in
+  their written form, digit for digit, arrays as compact JSON, strings as
+  they are.  Both the variant and ``from_json`` alone would round long
+  decimals, so numbers are parsed as marked strings (``marked``) and lose
+  the mark at the end (``feed_records``).
+
+A nested object of a record is flattened: its fields are named
+``PARENT_FIELD``, as deep as the feed's columns can name.  When a record has a name twice, the last
+one counts.
 
 A section is *empty* (no records) when it is missing, ``null``, ``""``,
 ``{}``, ``[]``, ``0`` or ``false``; an object is one record; an array whose
@@ -46,7 +51,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from citysnap.feeds import FEEDS, SECTIONS, Feed
 
@@ -69,6 +73,53 @@ def kind_column(section: str) -> str:
     return f"kind_{section}"
 
 
+# Unicode noncharacters, which never occur in exchanged text: one marks numbers
+# that are parsed as strings, one marks strings that look like an object.
+NUMBER_MARK, STRING_MARK = "\ufdd0", "\ufdd1"
+# What stands before a number (whole strings included), and the number.
+_UP_TO_NUMBER = r'\G((?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+_BEFORE_BRACE = r'(?<!\\)"(?=\{|\\u007[bB])'
+
+
+def marked(json: Column) -> Column:
+    """JSON text with every number as a marked string, and strings that begin with a brace marked too."""
+    numbers = F.regexp_replace(json, _UP_TO_NUMBER, f'$1"{NUMBER_MARK}$2"')
+    return F.regexp_replace(numbers, _BEFORE_BRACE, f'"{STRING_MARK}')
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def feed_records(parsed: str, feed: Feed) -> Column:
+    """The parsed records of a column (maps of marked text) as structs of the feed's text columns.
+
+    Every level of nesting adds an underscore to the name, so no more levels
+    are opened than the feed's names have.  Written as SQL text, since the
+    session would otherwise be asked for each of some thousand small parts.
+    """
+    levels = max(max(c.count("_"), len(feed.path(c)) - 1) for c in feed.text_columns)
+    is_object = "e.value != '{}' and startswith(e.value, '{')"
+    inner = "transform(map_entries(from_json(e.value, 'map<string,string>')), x -> named_struct('key', concat(e.key, '.', x.key), 'value', x.value))"
+    opened = f"if(exists(fields, e -> {is_object}), flatten(transform(fields, e -> if({is_object}, {inner}, array(e)))), fields)"
+    fields = f"reduce(sequence(1, {levels}), map_entries(r), (fields, level) -> {opened})" if levels else "map_entries(r)"
+    # Last fields first, so that the first match is the one that counts.
+    unmarked = f"""translate(regexp_replace(v, '"{NUMBER_MARK}([^"]*)"', '$1'), '{NUMBER_MARK}{STRING_MARK}', '')"""
+    indexed = (
+        f"named_struct('paths', transform(reverse(f.key), k -> translate(k, '{STRING_MARK}', '')), "
+        f"'names', transform(reverse(f.key), k -> translate(k, '.{STRING_MARK}', '_')), "
+        f"'values', transform(reverse(f.value), v -> {unmarked}))"
+    )
+
+    def value(column: str) -> str:
+        path = feed.path(column)
+        place = f"r.names, {_quoted(column)}" if "_".join(path) == column else f"r.paths, {_quoted('.'.join(path))}"
+        return f"{_quoted(column)}, get(r.values, int(array_position({place})) - 1)"
+
+    columns = ", ".join(map(value, feed.text_columns))
+    return F.expr(f"transform(transform(transform({parsed}, r -> {fields}), f -> {indexed}), r -> named_struct({columns}))")
+
+
 def _vget(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
@@ -126,7 +177,7 @@ def landed(
         status.alias("status"),
     )
     ok = F.col("status") == "ok"
-    city = F.when(ok, F.from_json(F.col("body"), "CITYDATA map<string,string>").getField("CITYDATA"))
+    city = F.when(ok, F.from_json(marked(F.col("body")), "CITYDATA map<string,string>").getField("CITYDATA"))
     df = df.select(
         *RESPONSE_ID,
         "status",
@@ -140,17 +191,15 @@ def landed(
     for f in feeds:
         text = F.col("_city").getItem(f.section)
         t = F.col(f"_t_{f.section}")
-        may_have_records = t.startswith("OBJECT<") | t.startswith("ARRAY<")
-        parsed.append(
-            F.when(may_have_records, F.from_json(text, T.ArrayType(f.record_schema))).alias(f"_p_{f.section}")
-        )
+        listed = F.when(t.startswith("OBJECT<"), F.concat(F.lit("["), text, F.lit("]"))).when(t.startswith("ARRAY<"), text)
+        parsed.append(F.from_json(listed, "array<map<string,string>>").alias(f"_p_{f.section}"))
     df = df.select(
         *RESPONSE_ID,
         "status",
         F.when(F.schema_of_variant(F.col("_name")) == "STRING", F.try_variant_get(F.col("_name"), "$", "string")).alias("area_nm"),
         F.when(
             F.col("_city").isNotNull(),
-            F.array_sort(F.filter(F.map_keys(F.col("_city")), lambda k: ~F.array_contains(known, k))),
+            F.array_sort(F.filter(F.transform(F.map_keys(F.col("_city")), lambda k: F.translate(k, STRING_MARK, "")), lambda k: ~F.array_contains(known, k))),
         ).alias("unknown_keys"),
         *[f"_sec_{f.section}" for f in feeds],
         *[f"_t_{f.section}" for f in feeds],
@@ -187,7 +236,7 @@ def landed(
         *[kind_column(f.section) for f in feeds],
         *[f"section_{f.section}" for f in feeds if keep_sections],
         *[
-            F.when(F.col(kind_column(f.section)).isin(*RECORD_KINDS), F.col(f"_p_{f.section}")).alias(
+            F.when(F.col(kind_column(f.section)).isin(*RECORD_KINDS), feed_records(f"_p_{f.section}", f)).alias(
                 records_column(f.section)
             )
             for f in feeds

@@ -1,10 +1,9 @@
 """Feed records to history rows.
 
-A section's records arrive parsed (see ``citysnap.operators.envelope``):
-nested objects are structs and every leaf is JSON text.  ``feed_rows``
-explodes them with their position, flattens nested fields to
-``PARENT_FIELD`` columns and stamps ``AREA_CD`` and ``CreateAt`` from the
-response, over any value the record carries itself.
+A section's records arrive parsed and flattened, as text (see
+``citysnap.operators.envelope``).  ``feed_rows`` explodes them with their
+position and stamps ``AREA_CD`` and ``CreateAt`` from the response, over any
+value the record carries itself.
 """
 
 from __future__ import annotations
@@ -32,10 +31,7 @@ def feed_rows(land: DataFrame, feed: Feed) -> DataFrame:
         if c in ("AREA_CD", "CreateAt"):
             cols.append(F.col(c))
             continue
-        value = F.col("_rec")
-        for part in feed.path(c):
-            value = value.getField(part)
-        cols.append(value.alias(c))
+        cols.append(F.col("_rec").getField(c).alias(c))
     return exploded.select(*cols, "_pos", "landed_at")
 
 

@@ -2,9 +2,10 @@
 
 One ingest run:
 
-1. parses every response once (``landed``) and stores the result under the
-   run's staging folder, so the nine feeds read only their own column of
-   one stored table instead of parsing bodies nine times;
+1. parses every response once (``landed``) and stores the result in a new
+   staging folder, so the nine feeds read only their own column of one
+   stored table instead of parsing bodies nine times; the folder goes when
+   all feeds are stored;
 2. keeps rejected responses and rejected sections aside, with their reason,
    in the quarantine tables of the run;
 3. per feed, merges the new rows into the history hours they touch (or all
@@ -31,7 +32,7 @@ from citysnap.functions.time import poll_hour
 from citysnap.operators.envelope import RESPONSE_ID, landed, rejected_sections
 from citysnap.operators.records import feed_rows, merge_history
 from citysnap.plans.parallel import each
-from citysnap.sources.tables import HourTable, conform, spread
+from citysnap.sources.tables import HourTable, conform, remove_folder, spread
 
 
 @dataclass(frozen=True)
@@ -46,12 +47,14 @@ class FeedLoad:
 
 
 def stage_responses(
-    spark: SparkSession, responses: DataFrame, run_root: str, feeds: Sequence[Feed] = FEEDS
+    spark: SparkSession, responses: DataFrame, run_root: str, staging: str, feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:
-    """Parse responses once, store the result and the quarantine, return the stored parse."""
-    path = f"{run_root}/_staging/landed"
-    landed(spread(responses), feeds).write.mode("overwrite").parquet(path)
-    staged = spark.read.parquet(path)
+    """Parse responses once, store the result and the quarantine, return the stored parse.
+
+    The parse goes to ``staging``, a folder that does not exist yet.
+    """
+    landed(spread(responses), feeds).write.parquet(staging)
+    staged = spark.read.parquet(staging)
     staged.where(F.col("status") != "ok").select(
         *RESPONSE_ID, F.col("status").alias("reason")
     ).write.mode("overwrite").parquet(f"{run_root}/_quarantine/responses")
@@ -116,19 +119,22 @@ def ingest(
     compaction; otherwise only hours that receive new rows are read and
     rewritten.  ``given`` maps table names to uncompacted histories that
     start a new store (see ``load_feed``).  ``run_id`` names the run's
-    staging and quarantine folder (``<store_root>/_runs/<run_id>``);
+    quarantine folder (``<store_root>/_runs/<run_id>``);
     reusing it on a rerun replaces them.  ``counts`` adds row counts
     before and after, and of new records, to the result (see ``load_feed``).
     """
     run_root = f"{store_root}/_runs/{run_id or uuid.uuid4().hex[:12]}"
-    staged = stage_responses(spark, responses, run_root, feeds)
+    staging = f"{run_root}/_staging-{uuid.uuid4().hex[:12]}"
+    staged = stage_responses(spark, responses, run_root, staging, feeds)
 
     def one(feed: Feed) -> FeedLoad:
         table = HourTable.for_feed(spark, store_root, feed)
         start = (given or {}).get(feed.table)
         return load_feed(table, feed, staged, all_hours=all_hours, given=start, counts=counts)
 
-    return each(one, feeds)
+    loads = each(one, feeds)
+    remove_folder(spark, staging)
+    return loads
 
 
 def loads_frame(spark: SparkSession, loads: Sequence[FeedLoad]) -> DataFrame:

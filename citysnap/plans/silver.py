@@ -11,15 +11,17 @@ five snapshots once and share them across the four tables.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citysnap.feeds import CHARGER, EVENT, POPULATION, ROAD, WEATHER, Feed
 from citysnap.functions.labels import congestion_level, region_code
-from citysnap.operators.dedup import compact_feed
+from citysnap.operators.dedup import compact_feed, first_areas
 from citysnap.operators.joins import left_join_area, left_join_area_fanout
 from citysnap.operators.snapshot import latest_by_hour, latest_per_area
 
@@ -105,10 +107,14 @@ def current_snapshot(history: DataFrame, feed: Feed, per_area: bool = False) ->
     """Compact a history table, then keep its newest poll (globally or per area).
 
     The global snapshot compacts only the newest hours (``latest_by_hour``);
-    the per-area one needs every area's newest hour, so it compacts all.
+    the per-area one finds every area's newest rows from the key columns
+    alone, then compacts only the rows that match them.
     """
     if per_area:
-        return latest_per_area(compact_feed(history, feed))
+        newest = latest_per_area(first_areas(history, feed))
+        same = [F.col(c).eqNullSafe(F.col(f"_newest_{c}")) for c in newest.columns]
+        newest = newest.toDF(*(f"_newest_{c}" for c in newest.columns))
+        return compact_feed(history.join(newest, reduce(and_, same), "left_semi"), feed)
     return latest_by_hour(history, lambda rows: compact_feed(rows, feed), area_is_key=feed.per_area)
 
 

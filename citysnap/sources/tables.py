@@ -5,8 +5,9 @@ hours since the epoch, see ``citysnap.functions.time.poll_hour``).  It is
 always read with its declared schema, so the partition column keeps its
 type and missing columns read as NULL.  Writes replace whole hours with
 dynamic partition overwrite: a job rewrites only the hours it touched, the
-folder itself is never dropped, and a failed job leaves the old files in
-place because Spark moves new files in only when the job commits.
+folder itself is never dropped, and a job that fails before its commit
+leaves the old files in place.  The commit itself swaps hour by hour: if it
+is cut off, the hour being swapped can be missing and must be loaded again.
 """
 
 from __future__ import annotations
@@ -136,6 +137,12 @@ class HourTable:
         _write_options(self._stamped(df), "overwrite").parquet(self.path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run has made itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Store a result table, replacing any previous one in full."""
     df.write.mode("overwrite").parquet(path)

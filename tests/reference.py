@@ -16,6 +16,15 @@ SECTIONS = [f.section for f in FEEDS]
 KNOWN_KEYS = {"AREA_NM", "AREA_CD", *SECTIONS}
 
 
+class Number(float):
+    """A JSON number that keeps its written form."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 def utc(value):
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -28,7 +37,7 @@ def status(body, fetch_error):
     if body is None or len(body) == 0:
         return "empty", None
     try:
-        doc = json.loads(body)
+        doc = json.loads(body, parse_int=Number, parse_float=Number)
     except ValueError:
         return "malformed", None
     if not isinstance(doc, dict) or not isinstance(doc.get("CITYDATA"), dict):
@@ -65,6 +74,8 @@ def leaf_text(v):
         return "true" if v else "false"
     if isinstance(v, str):
         return v
+    if isinstance(v, Number):
+        return v.text
     return json.dumps(v, ensure_ascii=False)
 
 

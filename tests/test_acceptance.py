@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from citysnap.feeds import CHARGER, FEEDS, ROAD
+from citysnap.feeds import CHARGER, FEEDS, ROAD, WEATHER
 from citysnap.functions.urls import request_url
 from citysnap.operators.envelope import classify, landed
 from citysnap.plans.extra_fields import widened_feeds
@@ -76,3 +76,22 @@ def test_age_of_current_state(spark):
     assert got["SILVER_CHARGER_TRAFFIC"].left_poll is None and got["SILVER_CHARGER_TRAFFIC"].newest_response == at("11:00")
     none = stale_current_state(responses.where(F.lit(False)), polls).collect()
     assert len(none) == 4 and all(r.age_seconds is None for r in none)
+
+
+def test_field_text_and_nested_objects(spark, scratch):
+    record = (
+        '{"TEMP": 12345678901234567890.1234567890123, "MAX_TEMP": 1.50, "MIN_TEMP": -0.0, "HUMIDITY": 1e5, "UV_INDEX": true,'
+        ' "PM25": {"INDEX": 3}, "AIR": {"IDX": {"MVL": 2.50, "MAIN": "{\\"a\\": 1}"}, "MSG": {}}, "PM10": "{9}", "PM10_INDEX": "\\u007b9}",'
+        ' "SUNRISE": "at 6, \\"7\\" or 8", "NEWS_LIST": [ 1.50, "2", {"K": 12345678901234567890.1234567890123, "L": "{3"} ], "SUNSET": "1", "SUNSET": "2"}'
+    )
+    df = spark.createDataFrame([response("P1", at("10:00"), body=f'{{"CITYDATA": {{"{{odd": 1, "WEATHER_STTS": {record}}}}}')], RESPONSE_DDL)
+    ingest(spark, df, scratch, [WEATHER])
+    row = HourTable.for_feed(spark, scratch, WEATHER).read().first().asDict()
+    expected = {
+        "TEMP": "12345678901234567890.1234567890123", "MAX_TEMP": "1.50", "MIN_TEMP": "-0.0", "HUMIDITY": "1e5", "UV_INDEX": "true",
+        "PM25_INDEX": "3", "AIR_IDX_MVL": "2.50", "AIR_IDX_MAIN": '{"a": 1}', "AIR_MSG": "{}", "PM10": "{9}", "PM10_INDEX": "{9}",
+        "SUNRISE": 'at 6, "7" or 8', "NEWS_LIST": '[1.50,"2",{"K":12345678901234567890.1234567890123,"L":"{3"}]', "SUNSET": "2",
+        "AREA_CD": "P1", "CreateAt": at("10:00"),
+    }
+    assert {k: v for k, v in row.items() if v is not None} == expected
+    assert landed(df).first().unknown_keys == ["{odd"]

@@ -99,6 +99,7 @@ def test_flattening_and_stamping(spark, scratch):
         ("POI009", "no_envelope"), ("POI010", "malformed"), ("POI011", "malformed"),
         ("POI012", "no_envelope"),
     ]
+    assert not glob.glob(f"{run}/_staging*")
     sections = spark.read.parquet(f"{run}/_quarantine/sections")
     assert sections.count() == 2
 

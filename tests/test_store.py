@@ -82,3 +82,19 @@ def test_body_is_parsed_once(spark, data_root):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("parseJson") == 1, plan
         assert plan.count("from_json(StructField(CITYDATA") == 1, plan
+
+
+def test_newest_rows_are_found_from_key_columns(spark, scratch):
+    from citysnap.plans.reports import feed_coverage_hourly
+    from citysnap.plans.silver import current_snapshot
+    path = os.path.join(scratch, "history")
+    feed_frame(spark, CHARGER, [{"STAT_ID": "S1", "AREA_CD": "POI001", "CreateAt": at("10:00")}]).write.parquet(path)
+    history = spark.read.parquet(path)
+
+    def columns_read(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return sorted(len(part.split(">")[0].split(",")) for part in plan.split("ReadSchema: struct<")[1:])
+
+    assert columns_read(feed_coverage_hourly({CHARGER.table: history}, [CHARGER])) == [3]
+    read = columns_read(current_snapshot(history, CHARGER, per_area=True))
+    assert set(read[:-1]) == {3} and len(read) > 1
