@@ -19,7 +19,7 @@ from citysnap.feeds import (
     BIKE, CHARGER, COMMERCE, EVENT, FEEDS, PARKING, POPULATION, ROAD, SUBWAY, WEATHER, Feed,
 )
 from citysnap.operators import envelope
-from citysnap.plans import reports
+from citysnap.plans import analysis, details, reports
 from citysnap.plans.extra_fields import added_columns, widened_feeds
 from citysnap.plans.parallel import each
 from citysnap.plans.compaction import compact_store, compact_table, load_compacted
@@ -435,3 +435,26 @@ def poll_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def stale_current_state(spark: SparkSession, folder: str) -> DataFrame:
     """Per current-state table, how far its newest poll lies behind the newest accepted response."""
     return reports.stale_current_state(read_table(spark, folder, "responses"), _histories(spark, folder))
+
+
+# ---------------------------------------------------------------- analysis
+
+
+def area_hourly_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of measures of all nine feeds per area and clock hour, stored replacing the old table."""
+    return _stored(spark, analysis.area_hourly_facts(_histories(spark, folder)), f"{run_dir(spark, 'analysis')}/area_hourly_facts")
+
+
+def charger_status_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of unchanged status per charger, to see outages and their length."""
+    return analysis.charger_status_periods(read_table(spark, folder, CHARGER.table))
+
+
+def population_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Crowd forecasts against later observations, per area and hours ahead."""
+    return analysis.population_forecast_accuracy(read_table(spark, folder, POPULATION.table))
+
+
+def detail_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Child tables of the histories' list columns; per column, the number of lists and items and the fields."""
+    return details.detail_tables(spark, _histories(spark, folder), run_dir(spark, "details"))
