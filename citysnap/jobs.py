@@ -458,3 +458,11 @@ def population_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 def detail_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Child tables of the histories' list columns; per column, the number of lists and items and the fields."""
     return details.detail_tables(spark, _histories(spark, folder), run_dir(spark, "details"))
+
+
+def event_nearest_parking(spark: SparkSession, folder: str) -> DataFrame:
+    """For every current event, the nearest car park in the whole city that has free spaces now."""
+    root = run_dir(spark, "nearest-parking")
+    places = _stored(spark, analysis.free_parking(current_snapshot(read_table(spark, folder, PARKING.table), PARKING)), f"{root}/places")
+    events = _stored(spark, current_snapshot(read_table(spark, folder, EVENT.table), EVENT), f"{root}/events")
+    return analysis.event_nearest_parking(events, places)

@@ -1,7 +1,7 @@
 """Analysis tables over the hour-by-hour histories.
 
-Every function takes uncompacted histories and compacts them first, so that
-each entity and area counts once per clock hour.
+Functions that take histories compact them first, so that each entity and
+area counts once per clock hour.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from citysnap.functions.labels import congestion_level
 from citysnap.functions.time import hour_start, poll_hour
 from citysnap.functions.values import json_list, json_text, plain_number, with_json
 from citysnap.operators.dedup import compact_feed
+from citysnap.operators.nearest import nearest_places
 from citysnap.operators.snapshot import with_area
 
 
@@ -129,3 +130,28 @@ def population_forecast_accuracy(population: DataFrame) -> DataFrame:
         F.count_if(F.col("_level") == F.col("AREA_CONGEST_LVL")).alias("level_hits"),
         F.avg(F.abs(F.col("_middle") - F.col("_observed"))).alias("mean_abs_error"),
     )
+
+
+def _coordinates(lng: str, lat: str) -> list[Column]:
+    """Text coordinates in degrees as ``lng`` and ``lat``; NULL when no number or out of range."""
+    pairs = ((plain_number(lng), 180, "lng"), (plain_number(lat), 90, "lat"))
+    return [F.when(F.abs(value) <= limit, value).alias(name) for value, limit, name in pairs]
+
+
+def free_parking(parks: DataFrame) -> DataFrame:
+    """Car parks with free spaces: coordinates and, as ``place``, code, name and number of free spaces."""
+    free = (plain_number("CPCTY") - plain_number("CUR_PRK_CNT")).alias("free_spaces")
+    places = parks.where(F.col("PRK_CD").isNotNull()).select(*_coordinates("LNG", "LAT"), F.struct("PRK_CD", "PRK_NM", free).alias("place"))
+    return places.where(F.col("lng").isNotNull() & F.col("lat").isNotNull() & (F.col("place.free_spaces") > 0))
+
+
+def event_nearest_parking(events: DataFrame, places: DataFrame) -> DataFrame:
+    """Every event with the nearest of the given car parks (see ``free_parking``) in the whole city.
+
+    An event without usable coordinates, or with no car park left, keeps its row with NULLs.
+    """
+    placed = events.select("EVENT_NM", "EVENT_PLACE", "AREA_CD", *_coordinates("EVENT_X", "EVENT_Y"))
+    nearest = nearest_places(placed.where(F.col("lng").isNotNull() & F.col("lat").isNotNull()), places)
+    return placed.join(nearest, ["lng", "lat"], "left").select(
+        "EVENT_NM", "EVENT_PLACE", "AREA_CD", "place.PRK_CD", "place.PRK_NM", "place.free_spaces", "distance_m"
+    )
