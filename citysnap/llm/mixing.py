@@ -1,14 +1,15 @@
 """A training mix that draws each source's words up to a target.
 
 Every source is cut into the same number of blocks by a hash of its rows.  A
-target turns into whole block draws, one for each pass over the source, and
-a last block that is taken in part.  A splitting tree hands the draws to the
+target turns into whole block draws, one for each pass over the source.  In
+the last pass, blocks that are larger than what is left of the target are
+skipped, and parts of them fill the rest.  A splitting tree hands the draws to the
 output shards: at each node the block quotas of all sources are divided by a
 multivariate hypergeometric draw, so every shard is a fair sample of the mix
 and the quotas still add up exactly.  Shards then take disjoint runs of each
 source's permuted blocks and order their rows at random.
 
-The driver sees sums per source and block, never documents.
+The driver sees sums per source and block and the parts taken, never documents.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ from collections import defaultdict
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citysnap.llm.columns import ASIDE, set_aside
 
-#: Blocks of a source, and parts of the block that is taken in part.
+#: Blocks of a source, and parts of a block that is taken in part.
 BLOCKS, PARTS = 64, 64
 WORD = r"[^\x20\x09-\x0D]+"
 _PLAN = "source string, block int, source_size long, target double, shards array<int>, parts array<int>, part_shard int"
@@ -97,21 +99,23 @@ def _plan(docs: DataFrame, source_col: str, weigh: Callable, share: float, most:
     sizes = [int(blocks[s].sum()) for s in names]
     wanted = targets(sizes, weigh(names), share, most)
 
-    draws, last, rest = [], {}, {}
+    draws, skipped = [], []
     for name, size, target in zip(names, sizes, wanted, strict=True):
         passes = int(target // size) if size else 0
         order = [b for _ in range(passes) for b in rng.permutation(BLOCKS)]
-        left = target - passes * size
-        for block in rng.permutation(BLOCKS):
+        left, large = target - passes * size, []
+        for block in rng.permutation(BLOCKS) if left >= 1 or not passes else []:
             if blocks[name][block] > left:
-                last[name], rest[name] = int(block), left
-                break
-            left -= blocks[name][block]
-            order.append(block)
+                large.append(int(block))
+            else:
+                left -= blocks[name][block]
+                order.append(block)
+        skipped += [(name, block, turn, float(left)) for turn, block in enumerate(large) if left >= 1]
         draws.append(order)
-    parts = _parts(docs, source_col, last, rest)
+    parts = _parts(docs, source_col, skipped)
+    filled = {name for name, _ in parts}
 
-    quotas = np.array([len(order) + (name in last) for name, order in zip(names, draws, strict=True)], np.int64)
+    quotas = np.array([len(order) + (name in filled) for name, order in zip(names, draws, strict=True)], np.int64)
     shards = max(1, min(int(quotas.sum()), -(-int(wanted.sum()) // shard_words)))
     by_shard = split_quotas(quotas, shards, rng) if len(names) else np.zeros((1, 0), np.int64)
     rows = []
@@ -121,22 +125,32 @@ def _plan(docs: DataFrame, source_col: str, weigh: Callable, share: float, most:
         for block, shard in zip(order, shard_of, strict=False):
             taken[int(block)].append(shard)
         for block in range(BLOCKS):
-            is_last = last.get(name) == block
-            rows.append((name, block, sizes[k], float(wanted[k]), taken[block], parts.get(name, []) if is_last else [], shard_of[-1] if is_last else None))
+            some = parts.get((name, block), [])
+            rows.append((name, block, sizes[k], float(wanted[k]), taken[block], some, shard_of[-1] if some else None))
     return rows
 
 
-def _parts(docs: DataFrame, source_col: str, last: dict[str | None, int], rest: dict[str | None, float]) -> dict[str | None, list[int]]:
-    """Parts of each source's last block that together come nearest to the rest of its target, the largest first."""
-    if not last:
+def _parts(docs: DataFrame, source_col: str, skipped: list[tuple[str | None, int, int, float]]) -> dict[tuple[str | None, int], list[int]]:
+    """Parts to take of each source's skipped blocks, given as source, block, turn and the rest of the target.
+
+    The blocks have their turns, and in each the largest parts come first.  In
+    the end no part that is left out would fit.
+    """
+    if not skipped:
         return {}
-    chosen = docs.sparkSession.createDataFrame([(name, block) for name, block in last.items()], "source string, block int").select(F.col("source").alias("_key"), F.col("block").alias("_at"))
-    source = F.col(source_col).cast("string").alias("source")
-    within = docs.join(chosen, F.col(source_col).cast("string").eqNullSafe(F.col("_key")) & (F.col("_block") == F.col("_at")))
-    result: dict[str | None, list[int]] = defaultdict(list)
-    left = dict(rest)
-    for row in sorted(_sums(within, [source, F.col("_part").alias("part")]), key=lambda r: (-r.size, r.part)):
-        if row.size <= left[row.source]:
-            left[row.source] -= row.size
-            result[row.source].append(row.part)
+    chosen = docs.sparkSession.createDataFrame(skipped, "_key string, _at int, turn int, rest double")
+    within = docs.join(F.broadcast(chosen), F.col(source_col).cast("string").eqNullSafe(F.col("_key")) & (F.col("_block") == F.col("_at")))
+    sums = within.groupBy(F.col("_key").alias("source"), F.col("_at").alias("block"), "turn", "rest", F.col("_part").alias("part")).agg(F.sum("size").alias("size"))
+
+    def fill(parts: pd.DataFrame) -> pd.DataFrame:
+        parts = parts.sort_values(["turn", "size", "part"], ascending=[True, False, True])
+        left, fits = parts["rest"].iloc[0], np.zeros(len(parts), bool)
+        for i, size in enumerate(parts["size"]):
+            fits[i] = size <= left
+            left -= size * fits[i]
+        return parts.loc[fits, ["source", "block", "part"]]
+
+    result: dict[tuple[str | None, int], list[int]] = defaultdict(list)
+    for row in sorted(sums.groupBy("source").applyInPandas(fill, "source string, block int, part int").collect(), key=lambda r: r.part):
+        result[row.source, row.block].append(row.part)
     return result

@@ -46,6 +46,21 @@ def test_mix(spark):
     assert Counter(r.doc_id for r in drawn.collect()) == Counter({r.doc_id: len(r.shards) for r in plan if r.shards})
 
 
+def test_long_texts_leave_room_for_all_that_fits(spark):
+    """One text holds half of each source's words; whatever still fits beside or without it is taken."""
+    rng = random.Random(11)
+    rows = []
+    for source in "abcdefghijkl":
+        short = [rng.randint(20, 400) for _ in range(9)]
+        rows += [(len(rows) + i, "w " * n, source) for i, n in enumerate([*short, sum(short) + 50])]
+    plan = planned(spark.createDataFrame(rows, "doc_id long, text string, source string"), lambda sources: [1.0] * len(sources), share=0.55).collect()
+    for source in {r.source for r in plan}:
+        own = [r for r in plan if r.source == source]
+        left = own[0].target - sum(r["size"] * len(r.shards) for r in own)
+        passes = own[0].target // own[0].source_size
+        assert 0 <= left < min(r["size"] for r in own if len(r.shards) == passes), source
+
+
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert planned(empty, weigh).count() == 0 and mixed(empty, weigh).count() == 0
