@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citysnap.llm.blocks import block_of, block_starts
+from citysnap.llm.blocks import block_column, block_of, block_starts
 from citysnap.llm.text import Joined, chunks, mix
 
 #: Slots for each level's sample of names, from short pieces to long ones.
@@ -133,15 +133,14 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     known = docs.where("doc_id is not null")
     starts, _ = block_starts(known, "doc_id", "text", block_bytes)
-    first = known.agg(F.min("doc_id")).first()[0]
+    opening = sorted(tuple(r) for r in known.select(block_column("doc_id", starts).alias("block"), "doc_id").groupBy("block").agg(F.min("doc_id")).collect())
+    before = {opens: opening[k - 1][0] for k, (_, opens) in enumerate(opening)}
     columns = "doc_id long, n_chars long, edited_text string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
     @F.pandas_udf("array<long>")
     def blocks(ids: pd.Series) -> pd.Series:
-        """The block of a document, and, below zero, the one before if it opens its own."""
-        own = block_of(ids, starts)
-        opens = np.append(first, starts)[own] == ids
-        return pd.Series([[b, ~((b - 1) % (len(starts) + 1))] if o else [b] for b, o in zip(own.tolist(), opens, strict=True)])
+        """The block of a document, and, below zero, the last one before that has any if it opens its own."""
+        return pd.Series([[b, ~before[i]] if i in before else [b] for b, i in zip(block_of(ids, starts).tolist(), ids.tolist(), strict=True)])
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.take(pc.sort_indices(block, sort_keys=[("follows", "ascending"), ("doc_id", "ascending"), ("text", "ascending")]))

@@ -42,5 +42,15 @@ def test_edited_copies(spark):
     assert np.median([r.near_edited for r in found.values()]) > 0.6 > 0.2 > np.median([r.near_next for r in found.values()])
 
 
+def test_next_text_across_blocks(spark):
+    """Ids that a double cannot hold, and texts larger than a block."""
+    rng = random.Random(13)
+    for ids in ([2**60 + 7 * i for i in range(40)], [5], [-3, 4, 9]):
+        texts = [prose(rng, 60) for _ in ids]
+        expected = {i: t[: len(t) - len(t) // 4] + f[: len(t) // 4] for i, t, f in zip(ids, texts, texts[1:] + texts[:1], strict=True)}
+        docs = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string")
+        assert {r.doc_id: r.edited_text for r in edited_fingerprints(docs, block_bytes=200 if len(ids) < 9 else 2000).collect()} == expected
+
+
 def test_no_rows(spark):
     assert edited_fingerprints(spark.createDataFrame([], "doc_id long, text string")).count() == 0
