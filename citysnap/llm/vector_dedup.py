@@ -42,8 +42,8 @@ class Quantizer:
         self.parts = np.array_split(np.arange(sample.shape[1]), min(PARTS, sample.shape[1]))
         self.codes = [_means(rest[:, p], CODES, rng) for p in self.parts]
         gaps = np.linalg.norm(self.centroids[:, None] - self.centroids, axis=2)
-        #: Of a step of the threshold's length, the part across a border rarely exceeds four standard deviations.
-        self.reach = 2 * gaps * self.far * min(1.0, 4 / np.sqrt(sample.shape[1]))
+        #: How much a step of the threshold's length can change the difference of the squares of two centroids' distances.
+        self.reach = 2 * gaps * self.far
 
     def coded(self, x: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The codes of vectors in the given lists, and the distance of each from what its codes stand for."""

@@ -6,6 +6,13 @@ from citysnap.llm.links import local_roots
 from citysnap.llm.vector_dedup import linked_vectors
 
 
+def all_pairs(x, label):
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.93) & (label[:, None] == label)
+    np.fill_diagonal(near, False)
+    return list(zip(near.sum(axis=1).tolist(), local_roots(*np.nonzero(near), len(x)).tolist(), strict=True))
+
+
 def test_equals_all_pairs(spark, monkeypatch):
     monkeypatch.setattr("citysnap.llm.vector_dedup.PER_LIST", 50)
     rng = np.random.default_rng(10)
@@ -25,6 +32,15 @@ def test_equals_all_pairs(spark, monkeypatch):
         assert sum(n for n, _ in found.values()) >= 0.99 * near.sum()
 
 
+def test_long_vectors_that_vary_along_few_directions(spark, monkeypatch):
+    monkeypatch.setattr("citysnap.llm.vector_dedup.PER_LIST", 50)
+    rng = np.random.default_rng(12)
+    x = (rng.normal(size=(500, 3)) @ rng.normal(size=(3, 64))).astype(np.float32)
+    docs = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in linked_vectors(docs).collect()}
+    assert [found[i] for i in range(len(x))] == all_pairs(x, np.ones(len(x)))
+
+
 def test_odd_rows(spark):
     rows = [(1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, [1.0, 0.0], None), (4, None, 1), (5, [0.0, 0.0], 1), (6, [1.0, None], 1), (7, [float("nan"), 1.0], 1), (8, [float("inf"), 1.0], 1), (9, [], 1), (10, [1.0], 1), (11, [1.0, 0.0], 1), (12, [1.0, 0.0], 2)]
     found = {r.vec_id: (r.n_links, r.component_id) for r in linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
