@@ -7,8 +7,9 @@ those whose border is near enough.  Table lookups give the distance to each
 code; the error of the code is known, so no vector within the threshold is
 passed over.  The exact cosine decides on what is left.
 
-Equal vectors are compared once.  Long lists are searched in blocks, and
-tasks return link counts and a spanning forest, never the pairs.
+Vectors of each length have lists and codes of their own.  Equal vectors are
+compared once.  Long lists are searched in blocks, and tasks return link
+counts and a spanning forest, never the pairs.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,36 +95,41 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     Two vectors are linked when they have the same label and their cosine in
     double precision is at least ``cosine``.  n_links counts the others that a
     vector is linked with, component_id is the smallest vec_id that links
-    reach.  A null label or vector, a vector of zeros or with a null or
-    non-finite component, and one whose length is not the most common one has
+    reach.  Vectors of different lengths are not linked.  A null label or
+    vector, and a vector of zeros or with a null or non-finite component has
     no links.
     """
     spark = vectors.sparkSession
     valid = F.expr("label is not null and exists(embedding, x -> x <> 0) and forall(embedding, x -> x is not null and abs(x) < double('infinity'))")
     vectors = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding")).withColumn("valid", F.coalesce(valid, F.lit(False)))
-    lengths = vectors.where("valid").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if lengths is None:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    valid = F.col("valid") & (F.size("embedding") == lengths.n)
-    distinct = stored(vectors.where(valid).groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n")), "vectors")
-    sample = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").collect()
-    shared = spark.sparkContext.broadcast(Quantizer(_unit(np.array([r.embedding for r in sample])), cosine))
+    distinct = vectors.where("valid").groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n"))
+    distinct = stored(distinct.withColumn("length", F.size("embedding")), "vectors")
+    lengths = {r.length: r.vectors for r in distinct.groupBy("length").agg(F.count("*").alias("vectors")).collect()}
+    quantizers = {}
+    for length, number in lengths.items():
+        size = -(-SAMPLE * number // sum(lengths.values()))
+        sample = distinct.where(F.col("length") == length).orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).select("embedding").collect()
+        quantizers[length] = Quantizer(_unit(np.array([r.embedding for r in sample])), cosine)
+    shared = spark.sparkContext.broadcast(quantizers)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, len(batch), 2048):
                 rows = batch.slice(low, 2048)
-                own, row, probe = shared.value.probes(_unit(_matrix(rows.column("embedding"))))
-                found = rows.take(pa.array(row))
-                yield pa.record_batch([*found.columns, pa.array(probe, pa.int32()), pa.array(own[row] == probe)], names=[*found.schema.names, "list", "own"])
-
-    placed = stored(distinct.mapInArrow(place, "label int, embedding array<double>, vec_id long, n long, list int, own boolean"), "probes")
-    blocks = placed.groupBy("label", "list").agg(F.ceil(F.count_if("own") / BLOCK).alias("xs"), F.ceil(F.count("*") / BLOCK).alias("qs")).where("xs > 0")
-    placed = placed.join(blocks, ["label", "list"])
+                for length in pc.unique(rows.column("length")):
+                    alike = rows.filter(pc.equal(rows.column("length"), length))
+                    own, row, probe = shared.value[length.as_py()].probes(_unit(_matrix(alike.column("embedding"))))
+                    found = alike.take(pa.array(row))
+                    yield pa.record_batch([*found.columns, pa.array(probe, pa.int32()), pa.array(own[row] == probe)], names=[*found.schema.names, "list", "own"])
+
+    placed = stored(distinct.mapInArrow(place, "label int, embedding array<double>, vec_id long, n long, length int, list int, own boolean"), "probes")
+    blocks = placed.groupBy("label", "length", "list").agg(F.ceil(F.count_if("own") / BLOCK).alias("xs"), F.ceil(F.count("*") / BLOCK).alias("qs")).where("xs > 0")
+    placed = placed.join(blocks, ["label", "length", "list"])
     spread = "transform(sequence(0L, {n} - 1), k -> k)"
     within = placed.where("own").withColumn("x", F.expr("pmod(xxhash64(vec_id), xs)")).withColumn("q", F.explode(F.expr(spread.format(n="qs"))))
     asking = placed.withColumn("q", F.expr("pmod(xxhash64(vec_id, 1), qs)")).withColumn("x", F.explode(F.expr(spread.format(n="xs"))))
-    keys, columns = ["label", "list", "x", "q"], ["label", "list", "x", "q", "vec_id", "n", "embedding"]
+    keys = ["label", "length", "list", "x", "q"]
+    columns = [*keys, "vec_id", "n", "embedding"]
 
     def search(index: pa.Table, queries: pa.Table) -> pa.Table:
         return _searched(shared.value, index, queries, cosine)
@@ -132,8 +139,8 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     reached = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     named = distinct.join(links, "vec_id", "left").join(reached.withColumnRenamed("node", "vec_id"), "vec_id", "left")
     named = named.select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
-    alone = vectors.where(~valid).select("vec_id", F.lit(0).cast("long"), "vec_id")
-    return vectors.where(valid).join(named, ["label", "embedding"]).select("vec_id", "n_links", "component_id").union(alone)
+    alone = vectors.where("not valid").select("vec_id", F.lit(0).cast("long"), "vec_id")
+    return vectors.where("valid").join(named, ["label", "embedding"]).select("vec_id", "n_links", "component_id").union(alone)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -145,13 +152,13 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _searched(quantizer: Quantizer, index: pa.Table, queries: pa.Table, cosine: float, at_once: int = 256) -> pa.Table:
+def _searched(quantizers: dict[int, Quantizer], index: pa.Table, queries: pa.Table, cosine: float, at_once: int = 256) -> pa.Table:
     """For every vector of a block of one list and every query: the vectors linked with it here, and the root that they share."""
     ids = [t.column("vec_id").to_numpy() for t in (index, queries)]
     if not len(index) or not len(queries):
         return pa.table({"vec_id": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "root": pa.array([], pa.int64())})
     x, q = (_unit(_matrix(t.column("embedding").combine_chunks())) for t in (index, queries))
-    at = index.column("list")[0].as_py()
+    quantizer, at = quantizers[x.shape[1]], index.column("list")[0].as_py()
     codes, error = quantizer.coded(x, np.full(len(x), at))
     pairs = []
     for low in range(0, len(q), at_once):

@@ -41,6 +41,12 @@ def test_long_vectors_that_vary_along_few_directions(spark, monkeypatch):
     assert [found[i] for i in range(len(x))] == all_pairs(x, np.ones(len(x)))
 
 
+def test_vectors_of_several_lengths(spark):
+    rows = [(1, [1.0, 0.0, 0.0], 1), (2, [1.0, 0.1, 0.0], 1), (3, [0.0, 0.0, 1.0], 1), (4, [1.0, 0.0], 1), (5, [1.0, 0.0], 1), (6, [1.0, 0.1], 1), (7, [0.0, 1.0], 1), (8, [3.0], 1), (9, [2.0], 1), (10, [-2.0], 1)]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (2, 4), 5: (2, 4), 6: (2, 4), 7: (0, 7), 8: (1, 8), 9: (1, 8), 10: (0, 10)}
+
+
 def test_odd_rows(spark):
     rows = [(1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, [1.0, 0.0], None), (4, None, 1), (5, [0.0, 0.0], 1), (6, [1.0, None], 1), (7, [float("nan"), 1.0], 1), (8, [float("inf"), 1.0], 1), (9, [], 1), (10, [1.0], 1), (11, [1.0, 0.0], 1), (12, [1.0, 0.0], 2)]
     found = {r.vec_id: (r.n_links, r.component_id) for r in linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
