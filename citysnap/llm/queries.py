@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from citysnap.llm.fingerprints import edited_fingerprints
 from citysnap.llm.labelled import in_fold, labelled_texts
 from citysnap.llm.language_id import LanguageModel, language_column
+from citysnap.llm.license_scan import scan_licenses
 from citysnap.llm.mixing import planned
 from citysnap.llm.near_dedup import near_duplicates
 from citysnap.llm.quality import fit_quality, quality_column
@@ -97,3 +98,11 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether decoding them restores it."""
     return encoded(read(spark, folder, "documents"), Vocabulary(default_model()))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licence phrases and notices stand in each document, and where the first and last phrase starts."""
+    found = scan_licenses(read(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", "n_words", F.col("n_exact").alias("n_base"), "first_word", "last_word", F.col("exact_labels").alias("base_labels"), "labels", "score"
+    )
