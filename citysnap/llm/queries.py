@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citysnap.llm.collocations import collocations
 from citysnap.llm.fingerprints import edited_fingerprints
 from citysnap.llm.labelled import in_fold, labelled_texts
 from citysnap.llm.language_id import LanguageModel, language_column
@@ -106,3 +107,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", F.col("n_exact").alias("n_base"), "first_word", "last_word", F.col("exact_labels").alias("base_labels"), "labels", "score"
     )
+
+
+def firm_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases whose words stand together most firmly."""
+    return collocations(read(spark, folder, "documents"))
