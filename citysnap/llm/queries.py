@@ -12,6 +12,7 @@ from citysnap.llm.language_id import LanguageModel, language_column
 from citysnap.llm.license_scan import scan_licenses
 from citysnap.llm.mixing import planned
 from citysnap.llm.near_dedup import near_duplicates
+from citysnap.llm.prefix_trie import conversations, prefix_trie, with_borrowed_openings
 from citysnap.llm.quality import fit_quality, quality_column
 from citysnap.llm.sentencepiece_codec import Vocabulary, default_model, encoded
 from citysnap.llm.substring_dedup import remove_repeated_passages
@@ -112,3 +113,9 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def firm_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's 2000 phrases whose words stand together most firmly."""
     return collocations(read(spark, folder, "documents"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """What conversations share from their first turn on, after many borrowed the opening of another."""
+    convs = conversations(read(spark, folder, "conversations"))
+    return prefix_trie(with_borrowed_openings(convs))
