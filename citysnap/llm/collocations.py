@@ -13,7 +13,7 @@ split at spaces and tabs.  Each language is counted for itself, a null one as
 ``und``; null texts count as empty.  The texts are split into words twice, once
 to count words and once to store them as numbers.
 
-The tries hold all frequent phrases, about 30 bytes each.  With a lowest count
+The tries hold all frequent phrases, about 50 bytes each.  With a lowest count
 of ``c``, a text of ``n`` words has ``n / c`` of them in a level at most.
 """
 
@@ -48,44 +48,67 @@ def tokens(text: str | None) -> list[bytes]:
 
 
 class DoubleArray:
-    """Moves from phrases to phrases of one word more.
+    """Moves of a trie over digits from 0 to 63, all in one table.
 
-    ``codes`` are sorted numbers ``phrase * width + word``, and the number of
-    a longer phrase is its place among them.  All moves share one table: the
-    move of phrase ``p`` with word ``w`` is in cell ``base[p] + w``, which
-    notes its owner ``p``.
+    ``codes`` are the sorted moves, ``node * 64 + digit``; a move leads to the
+    node numbered by its place among them.  The move of node ``p`` with digit
+    ``d`` is in cell ``base[p] + d``, which notes its owner ``p``.  Nodes with
+    many moves get 64 cells of their own; the others find room between them.
     """
 
-    #: Cells for each move.  Mostly empty tables are filled quickly.
-    ROOM = 4
-
-    def __init__(self, codes: np.ndarray, width: int, phrases: int) -> None:
-        owner, word = codes // width, codes % width
-        cells = self.ROOM * len(codes) + 1
-        self.base = np.zeros(phrases, np.int64)
-        self.owner, self.target = np.full(cells + width, -1, np.int32), np.zeros(cells + width, np.int32)
-        random, target = np.random.default_rng(0), np.arange(len(codes))
-        size = np.bincount(owner, minlength=phrases)
-        order = np.argsort(-size[owner], kind="stable")  # phrases with many moves find their place first
-        owner, word, target = owner[order], word[order], target[order]
-        while len(owner):
+    #: Cells for each move, at least, and the moves from which a node gets cells of its own.
+    ROOM, MANY = 4, 8
+
+    def __init__(self, codes: np.ndarray, nodes: int) -> None:
+        owner, digit, target = codes // 64, codes % 64, np.arange(len(codes))
+        many = np.flatnonzero(np.bincount(owner, minlength=nodes) >= self.MANY)
+        cells = max(64 * len(many), self.ROOM * len(codes)) + 1
+        self.base = np.zeros(nodes + 1, np.int64)  # the last is for -1
+        self.base[many] = 64 * np.arange(len(many))
+        self.owner, self.target = np.full(cells + 64, -1, np.int32), np.zeros(cells + 64, np.int32)
+        random, placed = np.random.default_rng(0), np.isin(owner, many)
+        while True:
+            cell = self.base[owner[placed]] + digit[placed]
+            self.owner[cell], self.target[cell] = owner[placed], target[placed]
+            owner, digit, target = owner[~placed], digit[~placed], target[~placed]
+            if not len(owner):
+                return
+            # Every node left tries a random base; the first to claim all its cells keeps it.
             starts = np.flatnonzero(np.diff(owner, prepend=-1))
             group = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(owner)))
-            base = random.integers(0, cells, len(starts))
-            cell = base[group] + word
-            claimed = np.full(len(self.owner), -1, np.int32)
+            self.base[owner[starts]] = random.integers(0, cells, len(starts))
+            cell = self.base[owner] + digit
+            claimed = np.empty(len(self.owner), np.int32)
             claimed[cell[::-1]] = group[::-1]
-            clash = np.zeros(len(starts), bool)
-            clash[group[(self.owner[cell] >= 0) | (claimed[cell] != group)]] = True
+            clash = np.bincount(group, (self.owner[cell] >= 0) | (claimed[cell] != group)) > 0
             placed = ~clash[group]
-            self.owner[cell[placed]], self.target[cell[placed]] = owner[placed], target[placed]
-            self.base[owner[starts[~clash]]] = base[~clash]
-            owner, word, target = owner[~placed], word[~placed], target[~placed]
+
+    def step(self, node: np.ndarray, digit: np.ndarray) -> np.ndarray:
+        """The next nodes, or -1 where there is none; -1 stays."""
+        cell = self.base[node] + digit
+        return np.where((node >= 0) & (self.owner[cell] == node), self.target[cell], -1)
+
+
+class Extensions:
+    """Moves from phrases to phrases of one word more, through the digits of the word's number.
+
+    ``codes`` are sorted numbers ``phrase * width + word``; the number of a
+    longer phrase is its place among them.
+    """
+
+    def __init__(self, codes: np.ndarray, width: int, phrases: int) -> None:
+        self.shifts = range(6 * ((max(1, width - 1).bit_length() - 1) // 6), -1, -6)
+        self.digits, node, word = [], codes // width, codes % width
+        for shift in self.shifts:
+            moves, node = np.unique(node * 64 + (word >> shift) % 64, return_inverse=True)
+            self.digits.append(DoubleArray(moves, phrases))
+            phrases = len(moves)
 
     def step(self, phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The longer phrases, or -1 where there is none; -1 stays."""
-        cell = self.base[phrase] + word
-        return np.where((phrase >= 0) & (self.owner[cell] == phrase), self.target[cell], -1)
+        for shift, digits in zip(self.shifts, self.digits):
+            phrase = digits.step(phrase, (word >> shift) % 64)
+        return phrase
 
 
 @dataclass
@@ -95,12 +118,12 @@ class Phrases:
     words: list[tuple[str, bytes]]
     counts: list[np.ndarray]
     codes: list[np.ndarray] = field(default_factory=list)
-    tries: list[DoubleArray] = field(default_factory=list)
+    tries: list[Extensions] = field(default_factory=list)
 
     def add(self, codes: np.ndarray, counts: np.ndarray) -> None:
         """The frequent phrases of the next level."""
         order = np.argsort(codes)
-        self.tries.append(DoubleArray(codes[order], len(self.words), len(self.counts[-1])))
+        self.tries.append(Extensions(codes[order], len(self.words), len(self.counts[-1])))
         self.codes.append(codes[order])
         self.counts.append(counts[order])
 

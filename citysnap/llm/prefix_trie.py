@@ -142,9 +142,9 @@ def _range_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = ~piece
         n_leaves = n_leaves + (whole & (n_children == 0))
         n_saved = n_saved + np.where(whole, (n - 1) * length, 0)
-        for kept, value in ((children, whole.astype(np.int64)), (leaves, n_leaves), (saved, n_saved)):
+        for kept, value in ((children, 1), (leaves, n_leaves), (saved, n_saved)):
             kept[rows] = 0
-            kept[top] = value
+            kept[top] = np.where(whole, value, 0)
 
         parent = np.full(len(first), -1)
         above = np.full(len(first), None, object)
