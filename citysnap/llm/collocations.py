@@ -86,7 +86,7 @@ class DoubleArray:
     def step(self, node: np.ndarray, digit: np.ndarray) -> np.ndarray:
         """The next nodes, or -1 where there is none; -1 stays."""
         cell = self.base[node] + digit
-        return np.where((node >= 0) & (self.owner[cell] == node), self.target[cell], -1)
+        return np.where((node >= 0) & (self.owner[cell] == node), self.target[cell], np.int64(-1))
 
 
 class Extensions:
