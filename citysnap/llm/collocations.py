@@ -36,7 +36,7 @@ from citysnap.llm.text import utf8
 #: Words in the longest phrases.
 LONGEST = 4
 #: Words of text handled in one go.
-BLOCK = 1 << 21
+BLOCK = 1 << 19
 
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _TO_ENDS = bytes(46 if b in _PIECE_ENDS else 32 if b == 9 else b for b in range(256))
