@@ -20,12 +20,12 @@ from citysnap.feeds import (
 )
 from citysnap.operators import envelope
 from citysnap.plans import analysis, details, reports
-from citysnap.plans.extra_fields import added_columns, widened_feeds
 from citysnap.plans.parallel import each
 from citysnap.plans.compaction import compact_store, compact_table, load_compacted
 from citysnap.plans.ingest import ingest, loads_frame
 from citysnap.plans.refresh import refresh_from_history, refresh_store
 from citysnap.plans.silver import SILVER_MODELS, build_model, current_snapshot, model_by_name
+from citysnap.plans.widening import filled_columns, load_all_fields
 from citysnap.session import run_dir
 from citysnap.sources.tables import HourTable, read_table, spread, table_glob, write_table
 from citysnap.streaming.first_hourly import run_first_hourly
@@ -273,27 +273,35 @@ def ingest_poll(spark: SparkSession, folder: str) -> DataFrame:
     return loads_frame(spark, loads)
 
 
+def _compacted_store(spark: SparkSession, folder: str, job: str) -> str:
+    """A new store holding the given histories compacted, so that a load rewrites only its own hours."""
+    root = run_dir(spark, job)
+    each(lambda f: load_compacted(HourTable.for_feed(spark, root, f), f, read_table(spark, folder, f.table)), FEEDS)
+    return root
+
+
 def ingest_keep_extra(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest keeping fields outside the fixed column lists as extra text columns.
 
     Returns, per history table, its columns after the run, the columns
     added and its row count.
     """
-    responses = _responses(spark, folder)
-    path = f"{run_dir(spark, 'keep-extra-fields')}/landed"
-    envelope.landed(responses, keep_sections=True).write.parquet(path)
-    wide = widened_feeds(spark.read.parquet(path), FEEDS)
-    root = run_dir(spark, "ingest-keep-extra")
-    loads = ingest(spark, responses, root, wide, given=_histories(spark, folder), counts="after")
-    rows = [
-        (f.table, list(w.columns), added_columns(f, w), x.rows_after)
-        for f, w, x in zip(FEEDS, wide, loads)
-    ]
+    root = _compacted_store(spark, folder, "ingest-keep-extra")
+    wide = load_all_fields(spark, read_table(spark, folder, "responses"), root)
+    rows = each(lambda f: HourTable.for_feed(spark, root, f).read().count(), wide)
     return spark.createDataFrame(
-        rows, "table_name string, columns array<string>, added array<string>, rows bigint"
+        [(f.table, list(w.columns), list(w.columns[len(f.columns) :]), n) for f, w, n in zip(FEEDS, wide, rows)],
+        "table_name string, columns array<string>, added array<string>, rows bigint",
     )
 
 
+def widen_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landed responses poll after poll, keeping every field as a lasting column; how filled each column is."""
+    root = _compacted_store(spark, folder, "widen-history")
+    load_all_fields(spark, read_table(spark, folder, "responses"), root, poll_by_poll=True)
+    return filled_columns(spark, root)
+
+
 def rebuild_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the nine histories from the landed responses alone; rows per section."""
     root = run_dir(spark, "rebuild-bronze")
@@ -403,8 +411,7 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     The given histories are the starting state; they are stored compacted
     before the stream starts, so every batch rewrites only its own hours.
     """
-    root = run_dir(spark, "stream-ingest")
-    each(lambda f: load_compacted(HourTable.for_feed(spark, root, f), f, read_table(spark, folder, f.table)), FEEDS)
+    root = _compacted_store(spark, folder, "stream-ingest")
     run_stream_ingest(spark, table_glob(folder, "responses"), root, f"{root}/_checkpoint")
     return table_counts(spark, root)
 

@@ -47,7 +47,7 @@ result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,6 +91,11 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _unmarked(text: str) -> str:
+    """SQL for marked text without its marks."""
+    return f"""translate(regexp_replace({text}, '"{NUMBER_MARK}([^"]*)"', '$1'), '{NUMBER_MARK}{STRING_MARK}', '')"""
+
+
 def feed_records(parsed: str, feed: Feed) -> Column:
     """The parsed records of a column (maps of marked text) as structs of the feed's text columns.
 
@@ -104,11 +109,10 @@ def feed_records(parsed: str, feed: Feed) -> Column:
     opened = f"if(exists(fields, e -> {is_object}), flatten(transform(fields, e -> if({is_object}, {inner}, array(e)))), fields)"
     fields = f"reduce(sequence(1, {levels}), map_entries(r), (fields, level) -> {opened})" if levels else "map_entries(r)"
     # Last fields first, so that the first match is the one that counts.
-    unmarked = f"""translate(regexp_replace(v, '"{NUMBER_MARK}([^"]*)"', '$1'), '{NUMBER_MARK}{STRING_MARK}', '')"""
     indexed = (
         f"named_struct('paths', transform(reverse(f.key), k -> translate(k, '{STRING_MARK}', '')), "
         f"'names', transform(reverse(f.key), k -> translate(k, '.{STRING_MARK}', '_')), "
-        f"'values', transform(reverse(f.value), v -> {unmarked}))"
+        f"'values', transform(reverse(f.value), v -> {_unmarked('v')}))"
     )
 
     def value(column: str) -> str:
@@ -120,12 +124,33 @@ def feed_records(parsed: str, feed: Feed) -> Column:
     return F.expr(f"transform(transform(transform({parsed}, r -> {fields}), f -> {indexed}), r -> named_struct({columns}))")
 
 
+def all_fields(parsed: str, feed: Feed) -> Column:
+    """The parsed records of a column as lists of all their fields, each a ``name`` and a text ``value``.
+
+    Nested objects are opened at every depth and named ``PARENT_FIELD``, in
+    upper case; an empty object gives no field.  A name can occur more than
+    once.  A record is opened as often as its objects have braces, which is
+    at least as deep as they are nested.
+    """
+    is_object = "e.value != '{}' and startswith(e.value, '{')"
+    inner = "transform(map_entries(from_json(e.value, 'map<string,string>')), x -> named_struct('key', concat(e.key, '_', x.key), 'value', x.value))"
+    opened = f"if(exists(fields, e -> {is_object}), flatten(transform(fields, e -> if({is_object}, {inner}, array(e)))), fields)"
+    braces = "reduce(filter(map_values(r), v -> startswith(v, '{')), 1, (n, v) -> n + length(v) - length(replace(v, '{', '')))"
+    fields = f"reduce(sequence(1, {braces}), map_entries(r), (fields, level) -> {opened})"
+    kept = f"filter({fields}, f -> f.value is null or f.value != '{{}}')"
+    named = f"named_struct('name', upper(translate(f.key, '{STRING_MARK}', '')), 'value', {_unmarked('f.value')})"
+    return F.expr(f"transform({parsed}, r -> transform({kept}, f -> {named}))")
+
+
 def _vget(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
 def landed(
-    responses: DataFrame, feeds: Sequence[Feed] = FEEDS, keep_sections: bool = False
+    responses: DataFrame,
+    feeds: Sequence[Feed] = FEEDS,
+    keep_sections: bool = False,
+    records_of: Callable[[str, Feed], Column] = feed_records,
 ) -> DataFrame:
     """Per response row: id, ``status``, envelope fields and each feed section.
 
@@ -134,6 +159,7 @@ def landed(
     array of record structs, NULL unless the section yields records).
     Envelope and section columns are NULL for rejected responses.  With
     ``keep_sections`` each section's variant value is kept as ``section_S``.
+    ``records_of`` makes the records: the feeds' columns, or ``all_fields``.
     """
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body, error = F.col("body"), F.col("fetch_error")
@@ -236,7 +262,7 @@ def landed(
         *[kind_column(f.section) for f in feeds],
         *[f"section_{f.section}" for f in feeds if keep_sections],
         *[
-            F.when(F.col(kind_column(f.section)).isin(*RECORD_KINDS), feed_records(f"_p_{f.section}", f)).alias(
+            F.when(F.col(kind_column(f.section)).isin(*RECORD_KINDS), records_of(f"_p_{f.section}", f)).alias(
                 records_column(f.section)
             )
             for f in feeds

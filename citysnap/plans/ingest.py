@@ -21,15 +21,15 @@ is total.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citysnap.feeds import FEEDS, Feed
 from citysnap.functions.time import poll_hour
-from citysnap.operators.envelope import RESPONSE_ID, landed, rejected_sections
+from citysnap.operators.envelope import RESPONSE_ID, feed_records, landed, rejected_sections
 from citysnap.operators.records import feed_rows, merge_history
 from citysnap.plans.parallel import each
 from citysnap.sources.tables import HourTable, conform, remove_folder, spread
@@ -47,13 +47,18 @@ class FeedLoad:
 
 
 def stage_responses(
-    spark: SparkSession, responses: DataFrame, run_root: str, staging: str, feeds: Sequence[Feed] = FEEDS
+    spark: SparkSession,
+    responses: DataFrame,
+    run_root: str,
+    staging: str,
+    feeds: Sequence[Feed] = FEEDS,
+    records_of: Callable[[str, Feed], Column] = feed_records,
 ) -> DataFrame:
     """Parse responses once, store the result and the quarantine, return the stored parse.
 
     The parse goes to ``staging``, a folder that does not exist yet.
     """
-    landed(spread(responses), feeds).write.parquet(staging)
+    landed(spread(responses), feeds, records_of=records_of).write.parquet(staging)
     staged = spark.read.parquet(staging)
     staged.where(F.col("status") != "ok").select(
         *RESPONSE_ID, F.col("status").alias("reason")

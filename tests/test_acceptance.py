@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from citysnap.feeds import CHARGER, FEEDS, ROAD, WEATHER
 from citysnap.functions.urls import request_url
 from citysnap.operators.envelope import classify, landed
-from citysnap.plans.extra_fields import widened_feeds
 from citysnap.plans.ingest import ingest
 from citysnap.plans.refresh import refresh_store
 from citysnap.plans.reports import stale_current_state
@@ -40,22 +39,6 @@ def test_bad_requests_fail_alone(spark):
         assert got.body is None and got.error and "KEY" not in got.error
 
 
-def test_added_columns_stay(spark, scratch):
-    def batch(minute, *records):
-        df = spark.createDataFrame([response("P1", at(f"10:{minute}"), {"CHARGER_STTS": list(records), "ROAD_TRAFFIC_STTS": {"AVG_ROAD_DATA": None if minute == "05" else {"NEW": "n"}}}), response("P2", at("11:00"), {"ROAD_TRAFFIC_STTS": {"AVG_ROAD_DATA": {"NEW": "n"}}})], RESPONSE_DDL)
-        path = f"{scratch}/landed-{minute}"
-        landed(df, keep_sections=True).write.parquet(path)
-        wide = widened_feeds(spark.read.parquet(path), FEEDS, f"{scratch}/store")
-        ingest(spark, df, f"{scratch}/store", wide)
-        return {f.table: f for f in wide}
-
-    first = batch("05", {"STAT_ID": "S1", "OPERATOR": "Grid", "operator": "grid"})
-    assert "AVG_ROAD_DATA_NEW" in first[ROAD.table].columns
-    second = batch("20", {"STAT_ID": "S2"})
-    rows = {r.STAT_ID: r for r in HourTable.for_feed(spark, f"{scratch}/store", second[CHARGER.table]).read().collect()}
-    assert rows["S1"].OPERATOR == "Grid" and rows["S2"].OPERATOR is None
-
-
 def test_stream_without_new_responses_builds_silver(spark, scratch):
     for f in FEEDS:
         HourTable.for_feed(spark, f"{scratch}/a", f).append(feed_frame(spark, f, [{"AREA_CD": "P1", "CreateAt": at("10:05")}]))

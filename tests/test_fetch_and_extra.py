@@ -3,10 +3,10 @@
 import datetime as dt
 import json
 
-from citysnap.feeds import CHARGER, FEEDS, ROAD
+from citysnap.feeds import CHARGER, ROAD
 from citysnap.operators.envelope import landed
-from citysnap.plans.extra_fields import added_columns, widened_feeds
-from citysnap.plans.ingest import ingest
+from citysnap.plans.compaction import load_compacted
+from citysnap.plans.widening import load_all_fields
 from citysnap.sources.fetch import Fetched, fetch_areas, http_fetcher, land_responses
 from citysnap.sources.tables import HourTable
 from tests.builders import RESPONSE_DDL, at, feed_frame, response
@@ -58,12 +58,11 @@ def test_keep_extra_fields_widens_tables(spark, scratch):
         "ROAD_TRAFFIC_STTS": {"AVG_ROAD_DATA": {"ROAD_TRAFFIC_SPD": "20", "ROAD_TRAFFIC_CONF": "high"}},
     }
     responses = spark.createDataFrame([response("POI001", at("11:00"), city)], RESPONSE_DDL)
-    wide = widened_feeds(landed(responses, keep_sections=True), FEEDS)
-    by_section = {f.section: f for f in wide}
-    assert added_columns(CHARGER, by_section["CHARGER_STTS"]) == ["NEW_A", "NEW_B_C", "STAT_OPERATOR"]
-    assert added_columns(ROAD, by_section["ROAD_TRAFFIC_STTS"]) == ["AVG_ROAD_DATA_ROAD_TRAFFIC_CONF"]
     old = feed_frame(spark, CHARGER, [{"STAT_ID": "S0", "AREA_CD": "POI001", "CreateAt": at("10:00")}])
-    ingest(spark, responses, scratch, wide, given={CHARGER.table: old})
+    load_compacted(HourTable.for_feed(spark, scratch, CHARGER), CHARGER, old)
+    by_section = {f.section: f for f in load_all_fields(spark, responses, scratch)}
+    assert by_section["CHARGER_STTS"].columns[len(CHARGER.columns):] == ("NEW_A", "NEW_B_C", "STAT_OPERATOR")
+    assert by_section["ROAD_TRAFFIC_STTS"].columns[len(ROAD.columns):] == ("AVG_ROAD_DATA_ROAD_TRAFFIC_CONF",)
     rows = {r["STAT_ID"]: r for r in HourTable.for_feed(spark, scratch, by_section["CHARGER_STTS"]).read().collect()}
     assert (rows["S1"]["STAT_OPERATOR"], rows["S1"]["NEW_A"], rows["S1"]["NEW_B_C"]) == ("Grid Co", "1", "true")
     assert rows["S0"]["STAT_OPERATOR"] is None
