@@ -23,7 +23,7 @@ from citysnap.plans import analysis, details, reports
 from citysnap.plans.parallel import each
 from citysnap.plans.compaction import compact_store, compact_table, load_compacted
 from citysnap.plans.ingest import ingest, loads_frame
-from citysnap.plans.refresh import refresh_from_history, refresh_store
+from citysnap.plans.refresh import current_changes, refresh_from_history, refresh_store
 from citysnap.plans.silver import SILVER_MODELS, build_model, current_snapshot, model_by_name
 from citysnap.plans.widening import filled_columns, load_all_fields
 from citysnap.session import run_dir
@@ -334,6 +334,15 @@ def hourly_run(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.unionByName(silver)
 
 
+def current_state_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What loading all landed responses changes in the four current-state tables, row by row."""
+    root = _compacted_store(spark, folder, "current-state-changes")
+    refresh_store(spark, root, f"{root}/silver")
+    ingest(spark, read_table(spark, folder, "responses"), root, counts=False)
+    refresh_store(spark, root, f"{root}/silver", with_changes=True)
+    return current_changes(spark, f"{root}/silver")
+
+
 # ----------------------------------------------------------------- reports
 
 

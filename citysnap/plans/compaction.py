@@ -13,13 +13,16 @@ from citysnap.sources.tables import HourTable
 
 
 def compact_table(table: HourTable, feed: Feed, hours: Iterable[int] | None = None) -> None:
-    """Rewrite the given hours (default: all) of ``table`` with their compaction.
+    """Replace ``table`` with its compaction, in one step, or only the given hours of it.
 
     Every hour that holds rows keeps at least one, so each rewritten hour is
-    replaced, never emptied; other hours are not read or written.
+    replaced, never emptied; with ``hours``, others are not read or written.
     """
-    rows = table.read(hours=hours, with_hour=True)
-    table.replace_hours(compact_feed(rows, feed))
+    rows = compact_feed(table.read(hours=hours, with_hour=True), feed)
+    if hours is None:
+        table.replace_all(rows)
+    else:
+        table.replace_hours(rows)
 
 
 def load_compacted(table: HourTable, feed: Feed, history: DataFrame) -> None:

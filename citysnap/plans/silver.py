@@ -87,19 +87,20 @@ def weather_event(weather: DataFrame, events: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SilverModel:
-    """A current-state table: its name, its two feeds and how to join them."""
+    """A current-state table: its name, its two feeds, how to join them and the key of a row."""
 
     name: str
     left: Feed
     right: Feed
     build: Callable[[DataFrame, DataFrame], DataFrame]
+    keys: tuple[str, ...]
 
 
 SILVER_MODELS: tuple[SilverModel, ...] = (
-    SilverModel("SILVER_CHARGER_TRAFFIC", CHARGER, ROAD, charger_traffic),
-    SilverModel("SILVER_EVENT_POPULATION", EVENT, POPULATION, event_population),
-    SilverModel("SILVER_TRAFFIC_POPULATION", ROAD, POPULATION, traffic_population),
-    SilverModel("SILVER_WEATHER_EVENT", WEATHER, EVENT, weather_event),
+    SilverModel("SILVER_CHARGER_TRAFFIC", CHARGER, ROAD, charger_traffic, ("CHARGER_ID",)),
+    SilverModel("SILVER_EVENT_POPULATION", EVENT, POPULATION, event_population, ("EVENT_NM", "EVENT_PLACE")),
+    SilverModel("SILVER_TRAFFIC_POPULATION", ROAD, POPULATION, traffic_population, ("AREA_CD",)),
+    SilverModel("SILVER_WEATHER_EVENT", WEATHER, EVENT, weather_event, ("AREA_CD", "EVENT_COUNT")),
 )
 
 

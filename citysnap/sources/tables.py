@@ -3,11 +3,12 @@
 A history table is a Parquet folder partitioned by ``poll_hour`` (whole
 hours since the epoch, see ``citysnap.functions.time.poll_hour``).  It is
 always read with its declared schema, so the partition column keeps its
-type and missing columns read as NULL.  Writes replace whole hours with
-dynamic partition overwrite: a job rewrites only the hours it touched, the
-folder itself is never dropped, and a job that fails before its commit
-leaves the old files in place.  The commit itself swaps hour by hour: if it
-is cut off, the hour being swapped can be missing and must be loaded again.
+type and missing columns read as NULL.  A load replaces the hours it touches
+with dynamic partition overwrite: other hours are left alone, and a job that
+fails before its commit leaves the old files in place.  The commit itself
+swaps hour by hour: if it is cut off, the hour being swapped can be missing
+and must be loaded again.  Replacing the whole table writes a new version
+beside the old one and switches in one step (``citysnap.sources.versions``).
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 from citysnap.feeds import Feed
 from citysnap.functions.time import poll_hour
 from citysnap.operators.dedup import HOUR_COLUMN
+from citysnap.sources import versions
 
 
 def table_glob(folder: str, name: str) -> str:
@@ -93,6 +95,11 @@ class HourTable:
     def for_feed(cls, spark: SparkSession, root: str, feed: Feed) -> "HourTable":
         return cls(spark, f"{root.rstrip('/')}/{feed.table}", feed.schema)
 
+    @property
+    def folder(self) -> str:
+        """Where the hours are: the current version, or the table's own folder while it was never replaced."""
+        return versions.current(self.spark, self.path) or self.path
+
     @property
     def stored_schema(self) -> T.StructType:
         return T.StructType(list(self.schema.fields) + [T.StructField(HOUR_COLUMN, T.LongType())])
@@ -100,7 +107,7 @@ class HourTable:
     def read(self, hours: Iterable[int] | None = None, with_hour: bool = False) -> DataFrame:
         """Rows of the table, optionally of some hours only (partition pruning)."""
         try:
-            df = self.spark.read.schema(self.stored_schema).parquet(self.path)
+            df = self.spark.read.schema(self.stored_schema).parquet(self.folder)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
                 raise
@@ -114,19 +121,13 @@ class HourTable:
         found = (re.search(rf"/{HOUR_COLUMN}=(-?\d+)/", path) for path in self.read(with_hour=True).inputFiles())
         return sorted({int(hour[1]) for hour in found if hour})
 
-    def stored_columns(self) -> list[str]:
-        """Names of all columns in the stored files, declared or not; none for a table that does not exist yet."""
-        if not self.hours():
-            return []
-        return [c for c in self.spark.read.option("mergeSchema", "true").parquet(self.path).columns if c != HOUR_COLUMN]
-
     def _stamped(self, df: DataFrame) -> DataFrame:
         rows = conform(df, self.columns, self.schema)
         return rows.withColumn(HOUR_COLUMN, poll_hour("CreateAt"))
 
     def append(self, df: DataFrame) -> None:
         """Add rows (conformed to the table's columns) to their hours."""
-        _write_options(self._stamped(df), "append").parquet(self.path)
+        _write_options(self._stamped(df), "append").parquet(self.folder)
 
     def replace_hours(self, df: DataFrame) -> None:
         """Replace every hour that ``df`` has rows for with exactly those rows.
@@ -134,7 +135,17 @@ class HourTable:
         Hours absent from ``df`` are not touched.  ``df`` may read this
         table: the new files are staged and moved in at job commit.
         """
-        _write_options(self._stamped(df), "overwrite").parquet(self.path)
+        _write_options(self._stamped(df), "overwrite").parquet(self.folder)
+
+    def replace_all(self, df: DataFrame) -> None:
+        """Replace the whole table with exactly these rows, in one step.
+
+        ``df`` may read this table.  Until the new version is complete,
+        readers see the old one, also when the run fails.
+        """
+        folder = versions.new_version(self.spark, self.path)
+        _write_options(self._stamped(df), "append").parquet(folder)
+        versions.publish(self.spark, folder)
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from citysnap.feeds import FEEDS
 from citysnap.plans.ingest import ingest
-from citysnap.plans.refresh import refresh_store
+from citysnap.plans.refresh import current_tables, refresh_store
 from citysnap.plans.silver import SILVER_MODELS
 from citysnap.sources.tables import HourTable
 
@@ -74,5 +74,5 @@ def run_stream_ingest(
 def table_counts(spark: SparkSession, store_root: str) -> DataFrame:
     """Rows of the nine history tables and the four current-state tables."""
     rows = [(f.table, HourTable.for_feed(spark, store_root, f).read().count()) for f in FEEDS]
-    rows += [(m.name, spark.read.parquet(f"{store_root}/silver/{m.name}").count()) for m in SILVER_MODELS]
+    rows += [(name, table.count()) for name, table in current_tables(spark, f"{store_root}/silver").items()]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
