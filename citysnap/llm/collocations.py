@@ -37,6 +37,8 @@ from citysnap.llm.text import utf8
 LONGEST = 4
 #: Words of text handled in one go.
 BLOCK = 1 << 19
+#: Different words of a language that a task holds before it passes their counts on.
+HELD = 1 << 17
 
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _TO_ENDS = bytes(46 if b in _PIECE_ENDS else 32 if b == 9 else b for b in range(256))
@@ -115,7 +117,8 @@ class Extensions:
 class Phrases:
     """Frequent phrases by number.  Word 0 stands for a piece's end and for rare words."""
 
-    words: list[tuple[str, bytes]]
+    langs: pa.Array
+    words: pa.Array
     counts: list[np.ndarray]
     codes: list[np.ndarray] = field(default_factory=list)
     tries: list[Extensions] = field(default_factory=list)
@@ -151,19 +154,27 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found: dict[str, Counter] = {}
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-            found.setdefault(lang, Counter()).update(tokens(text.as_py()))
+            words = found.setdefault(lang, Counter())
+            words.update(tokens(text.as_py()))
+            if len(words) > HELD:
+                yield _counted(lang, found.pop(lang))
         for lang, words in found.items():
-            words.pop(b"", 0), words.pop(b".", 0)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(words), pa.string()), pa.array(list(words), pa.binary()), pa.array(list(words.values()), pa.int64())], ["lang", "word", "n"])
+            yield _counted(lang, words)
 
 
-def _numbered(words: list[tuple[str, bytes]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _counted(lang: str, words: Counter) -> pa.RecordBatch:
+    words.pop(b"", 0), words.pop(b".", 0)
+    langs = pa.repeat(pa.scalar(lang, pa.string()), len(words))
+    return pa.RecordBatch.from_arrays([langs, pa.array(words.keys(), pa.binary()), pa.array(words.values(), pa.int64())], ["lang", "word", "n"])
+
+
+def _numbered(langs, words) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Texts to blocks of word numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number: dict[str, dict[bytes, int]] = {}
-        for i, (lang, word) in enumerate(words.value):
-            number.setdefault(lang, {b"": -1})[word] = i
+        for i, (lang, word) in enumerate(zip(langs.value, words.value)):
+            number.setdefault(lang.as_py(), {b"": -1})[word.as_py()] = i
         held, size = [], 0
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
@@ -206,10 +217,12 @@ def frequent_phrases(docs: DataFrame, least: int, lang_col: str = "lang", text_c
     counted = texts.mapInArrow(_word_counts, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     counted = stored(counted, "words")
     rows = counted.where(F.col("n") >= least).toArrow().sort_by([("lang", "ascending"), ("word", "ascending")])
-    words = [("", b""), *zip(rows["lang"].to_pylist(), rows["word"].to_pylist())]
-    phrases = Phrases(words, [np.concatenate([[0], rows["n"].to_numpy()]).astype(np.int64)])
-    sent = spark.sparkContext.broadcast(words)
-    blocks = stored(texts.mapInArrow(_numbered(sent), "words binary"), "word-numbers")
+    # Arrow arrays take a few bytes for each word, and number 0 is no word.
+    langs = pa.concat_arrays([pa.array([""]), *rows["lang"].cast(pa.string()).chunks])
+    words = pa.concat_arrays([pa.array([b""]), *rows["word"].cast(pa.binary()).chunks])
+    phrases = Phrases(langs, words, [np.concatenate([[0], rows["n"].to_numpy()]).astype(np.int64)])
+    sent = [spark.sparkContext.broadcast(part) for part in (langs, words)]
+    blocks = stored(texts.mapInArrow(_numbered(*sent), "words binary"), "word-numbers")
     for _ in range(1, LONGEST):
         known = spark.sparkContext.broadcast(phrases)
         longer = blocks.mapInArrow(_longer(known), "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
@@ -227,12 +240,12 @@ def _parts(known) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatc
         for batch in batches:
             for level, first, end in zip(*(batch[c].to_pylist() for c in ("level", "first", "end"))):
                 words = [w[first:end] for w in phrases.spelled(level)]
-                lang = [phrases.words[i][0] for i in words[0]]
-                text = [b" ".join(phrases.words[i][1] for i in row).decode("utf-8", "replace") for row in zip(*words)]
+                lang = phrases.langs.take(pa.array(words[0]))
+                text = [b" ".join(row).decode("utf-8", "replace") for row in zip(*(phrases.words.take(pa.array(w)).to_pylist() for w in words))]
                 cuts = [phrases.counts[len(part) - 1][phrases.walk(part)] for k in range(1, level + 1) for part in (words[:k], words[k:])]
                 pairs = np.stack(cuts, axis=1).reshape(-1)
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(pairs), 2 * level).cast(pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(text, pa.string()), pa.array(phrases.counts[level][first:end]), lists], ["lang", "phrase", "a", "parts"])
+                yield pa.RecordBatch.from_arrays([lang, pa.array(text, pa.string()), pa.array(phrases.counts[level][first:end]), lists], ["lang", "phrase", "a", "parts"])
 
     return run
 
