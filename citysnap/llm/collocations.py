@@ -38,7 +38,7 @@ LONGEST = 4
 #: Words of text handled in one go.
 BLOCK = 1 << 19
 #: Different words of a language that a task holds before it passes their counts on.
-HELD = 1 << 17
+HELD = 1 << 16
 
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _TO_ENDS = bytes(46 if b in _PIECE_ENDS else 32 if b == 9 else b for b in range(256))
@@ -160,6 +160,12 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield _counted(lang, found.pop(lang))
         for lang, words in found.items():
             yield _counted(lang, words)
+        _free()
+
+
+def _free() -> None:
+    """Give memory of finished batches back, which Arrow would keep for this worker's next task."""
+    pa.default_memory_pool().release_unused()
 
 
 def _counted(lang: str, words: Counter) -> pa.RecordBatch:
@@ -184,6 +190,7 @@ def _numbered(langs, words) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 if size > BLOCK:
                     yield _block(held)
                     held, size = [], 0
+            _free()
         if held:
             yield _block(held)
 
@@ -207,6 +214,7 @@ def _longer(known) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
                 first, last = at[:-1], words[level + 1 :]
                 codes, n = np.unique((first * width + last)[(first >= 0) & (at[1:] >= 0)], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
+            _free()
 
     return run
 
