@@ -36,7 +36,7 @@ from citysnap.llm.text import utf8
 #: Words in the longest phrases.
 LONGEST = 4
 #: Words of text handled in one go.
-BLOCK = 1 << 19
+BLOCK = 1 << 17
 #: Different words of a language that a task holds before it passes their counts on.
 HELD = 1 << 16
 
