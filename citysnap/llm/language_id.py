@@ -17,7 +17,9 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Signs such as ½, ² and ①, which regular expressions count among a word's characters though they are no letters.
+NUMERALS = "".join(c for c in map(chr, range(1 << 16)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
+LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
 LONGEST = 5
 #: Unseen words whose votes a task remembers at a time.
 REMEMBERED = 500_000

@@ -52,3 +52,9 @@ def test_labelled_texts(spark):
     assert labelled_texts(docs, labels, 10) == [("a", 1), ("d", 0)]
     assert len(labelled_texts(docs, labels, 1)) <= 1
     assert [r.f for r in spark.createDataFrame([(7,), (None,)], "doc_id long").select(in_fold("doc_id", 1, 0).alias("f")).collect()] == [True, False]
+
+
+def test_text_without_a_letter_has_no_language(spark):
+    model = LanguageModel([("some words here", "xa"), ("some words there", "xa")])
+    docs = spark.createDataFrame([("½ + ²",), ("①_3",), ("",), (None,), ("½ words",)], "text string")
+    assert [r.p.lang_pred for r in docs.select(language_column(spark, model, F.col("text")).alias("p")).collect()] == ["und"] * 4 + ["xa"]
