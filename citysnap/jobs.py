@@ -19,7 +19,8 @@ from citysnap.feeds import (
     BIKE, CHARGER, COMMERCE, EVENT, FEEDS, PARKING, POPULATION, ROAD, SUBWAY, WEATHER, Feed,
 )
 from citysnap.operators import envelope
-from citysnap.plans import analysis, details, reports
+from citysnap.plans import analysis, details, events, forecast, reports
+from citysnap.plans.checks import check_histories as checked
 from citysnap.plans.parallel import each
 from citysnap.plans.compaction import compact_store, compact_table, load_compacted
 from citysnap.plans.ingest import ingest, loads_frame
@@ -27,8 +28,10 @@ from citysnap.plans.refresh import current_changes, refresh_from_history, refres
 from citysnap.plans.silver import SILVER_MODELS, build_model, current_snapshot, model_by_name
 from citysnap.plans.widening import filled_columns, load_all_fields
 from citysnap.session import run_dir
+from citysnap.sources import fetch
 from citysnap.sources.tables import HourTable, read_table, spread, table_glob, write_table
 from citysnap.streaming.first_hourly import run_first_hourly
+from citysnap.streaming.hourly_outcomes import response_outcomes, run_hourly_outcomes
 from citysnap.streaming.ingest import run_stream_ingest, table_counts
 
 
@@ -433,6 +436,23 @@ def stream_first_hourly(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_hourly_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted response of the stream: the first of its area and hour, beaten, late, or in an hour still open."""
+    root = run_dir(spark, "stream-hourly-outcomes")
+    run_hourly_outcomes(spark, table_glob(folder, "responses"), f"{root}/outcomes", f"{root}/_checkpoint")
+    return response_outcomes(spark, f"{root}/outcomes")
+
+
+def pending_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas that the newest poll must request again, because nothing usable has landed for them."""
+    return fetch.pending_requests(read_table(spark, folder, "areas"), read_table(spark, folder, "responses"))
+
+
+def check_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures of the histories per rule and column; the failing rows are stored for repair."""
+    return checked(spark, _histories(spark, folder), read_table(spark, folder, "areas"), run_dir(spark, "failing-rows"))
+
+
 def late_landings(spark: SparkSession, folder: str) -> DataFrame:
     """Responses that landed after a newer poll of the same area."""
     return reports.late_landings(read_table(spark, folder, "responses"))
@@ -482,3 +502,28 @@ def event_nearest_parking(spark: SparkSession, folder: str) -> DataFrame:
     places = _stored(spark, analysis.free_parking(current_snapshot(read_table(spark, folder, PARKING.table), PARKING)), f"{root}/places")
     events = _stored(spark, current_snapshot(read_table(spark, folder, EVENT.table), EVENT), f"{root}/events")
     return analysis.event_nearest_parking(events, places)
+
+
+def dock_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading of a shared-bike dock with the weather last reported for its area."""
+    return analysis.dock_weather(read_table(spark, folder, BIKE.table), read_table(spark, folder, WEATHER.table))
+
+
+def forecast_road_speed(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the speed forecast for the 12 hours after the newest row; return a test of it on the last 12 known hours."""
+    root = run_dir(spark, "road-speed")
+    speeds = _stored(spark, forecast.road_speeds(read_table(spark, folder, ROAD.table)), f"{root}/speeds")
+    write_table(forecast.next_hours(speeds, 12), f"{root}/forecast")
+    return forecast.tested_forecast(speeds, 12)
+
+
+def event_register(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per event ever listed, whatever its spelling."""
+    return events.event_register(read_table(spark, folder, EVENT.table))
+
+
+def event_crowd_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Crowds where each event is on, against areas of the same kind without one."""
+    return events.event_crowd_effect(
+        read_table(spark, folder, EVENT.table), read_table(spark, folder, POPULATION.table), read_table(spark, folder, "areas")
+    )

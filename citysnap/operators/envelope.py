@@ -151,6 +151,7 @@ def landed(
     feeds: Sequence[Feed] = FEEDS,
     keep_sections: bool = False,
     records_of: Callable[[str, Feed], Column] = feed_records,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Per response row: id, ``status``, envelope fields and each feed section.
 
@@ -160,19 +161,21 @@ def landed(
     Envelope and section columns are NULL for rejected responses.  With
     ``keep_sections`` each section's variant value is kept as ``section_S``.
     ``records_of`` makes the records: the feeds' columns, or ``all_fields``.
+    ``carry`` names further columns of the responses to keep.
     """
+    ids = (*RESPONSE_ID, *carry)
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body, error = F.col("body"), F.col("fetch_error")
     wrapped = F.concat(F.lit("["), body, F.lit(","), F.xxhash64(body).cast("string"), F.lit("]"))
     df = responses.select(
-        *RESPONSE_ID,
+        *ids,
         "body",
         "fetch_error",
         F.when(error.isNull() & (F.length(body) > 0), F.try_parse_json(wrapped)).alias("_doc"),
     )
     doc = F.col("_doc")
     df = df.select(
-        *RESPONSE_ID,
+        *ids,
         "body",
         "fetch_error",
         _vget(doc, "$[0]").isNull().alias("_no_value"),
@@ -196,7 +199,7 @@ def landed(
         .otherwise("ok")
     )
     df = df.select(
-        *RESPONSE_ID,
+        *ids,
         "body",
         "_name",
         *[f"_sec_{f.section}" for f in feeds],
@@ -205,7 +208,7 @@ def landed(
     ok = F.col("status") == "ok"
     city = F.when(ok, F.from_json(marked(F.col("body")), "CITYDATA map<string,string>").getField("CITYDATA"))
     df = df.select(
-        *RESPONSE_ID,
+        *ids,
         "status",
         "_name",
         city.alias("_city"),
@@ -220,7 +223,7 @@ def landed(
         listed = F.when(t.startswith("OBJECT<"), F.concat(F.lit("["), text, F.lit("]"))).when(t.startswith("ARRAY<"), text)
         parsed.append(F.from_json(listed, "array<map<string,string>>").alias(f"_p_{f.section}"))
     df = df.select(
-        *RESPONSE_ID,
+        *ids,
         "status",
         F.when(F.schema_of_variant(F.col("_name")) == "STRING", F.try_variant_get(F.col("_name"), "$", "string")).alias("area_nm"),
         F.when(
@@ -253,9 +256,9 @@ def landed(
         kinds.append(kind.alias(kind_column(f.section)))
         records.append(p)
     kept = [F.col(f"_sec_{f.section}").alias(f"section_{f.section}") for f in feeds] if keep_sections else []
-    df = df.select(*RESPONSE_ID, "status", "area_nm", "unknown_keys", *kinds, *records, *kept)
+    df = df.select(*ids, "status", "area_nm", "unknown_keys", *kinds, *records, *kept)
     return df.select(
-        *RESPONSE_ID,
+        *ids,
         "status",
         "area_nm",
         "unknown_keys",

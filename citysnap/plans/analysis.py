@@ -6,6 +6,7 @@ area counts once per clock hour.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,7 @@ from citysnap.feeds import (
 from citysnap.functions.labels import congestion_level
 from citysnap.functions.time import hour_start, poll_hour
 from citysnap.functions.values import json_list, json_text, plain_number, with_json
+from citysnap.operators.asof import with_last_reading
 from citysnap.operators.dedup import compact_feed
 from citysnap.operators.nearest import nearest_places
 from citysnap.operators.snapshot import with_area
@@ -155,3 +157,11 @@ def event_nearest_parking(events: DataFrame, places: DataFrame) -> DataFrame:
     return placed.join(nearest, ["lng", "lat"], "left").select(
         "EVENT_NM", "EVENT_PLACE", "AREA_CD", "place.PRK_CD", "place.PRK_NM", "place.free_spaces", "distance_m"
     )
+
+
+def dock_weather(bikes: DataFrame, weather: DataFrame) -> DataFrame:
+    """Every reading of a shared-bike dock with the weather last reported for its area, at most three hours old."""
+    readings = with_area(compact_feed(weather, WEATHER)).select("AREA_CD", "CreateAt", "TEMP", "PRECIPITATION", "WIND_SPD")
+    docks = with_area(compact_feed(bikes, BIKE)).select("SBIKE_SPOT_ID", "AREA_CD", "CreateAt", "SBIKE_PARKING_CNT")
+    found = with_last_reading(docks, readings, "AREA_CD", dt.timedelta(hours=3), found_at="weather_at")
+    return found.select(*docks.columns, "weather_at", "TEMP", "PRECIPITATION", "WIND_SPD")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import http.client
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from citysnap.functions.time import poll_hour
 from citysnap.functions.urls import request_url
+from citysnap.operators.envelope import landed
 
 
 class Fetched(NamedTuple):
@@ -41,26 +43,36 @@ RESPONSE_DDL = (
 )
 
 
-def http_fetcher(timeout: float = 30.0, retries: int = 2) -> Fetcher:
+#: Status codes by which the API asks to come back later.
+BUSY = (429, 503)
+
+
+def http_fetcher(timeout: float = 30.0, retries: int = 2, longest_wait: float = 60.0) -> Fetcher:
     """A fetcher using ``urllib``: HTTP(S) or ``file://`` addresses.
 
-    An HTTP error status still returns its body.  After ``retries`` further
-    attempts any other failure returns its kind instead, without the address,
-    which may carry an API key.
+    An HTTP error status still returns its body.  After status 429 or 503 the
+    request is repeated, once the seconds that the API names in ``Retry-After``
+    have passed, else 1, 2, 4 and so on, but never more than ``longest_wait``.
+    After ``retries`` further attempts the last answer stands.  Any other
+    failure returns its kind instead, without the address, which may carry an
+    API key.
     """
 
-    def read(url: str) -> Fetched:
+    def read(url: str) -> tuple[Fetched, str]:
         try:
             with urllib.request.urlopen(url, timeout=timeout) as resp:
-                return Fetched(resp.getcode() or 200, resp.read().decode("utf-8", "replace"), None)
+                return Fetched(resp.getcode() or 200, resp.read().decode("utf-8", "replace"), None), ""
         except urllib.error.HTTPError as exc:
-            return Fetched(exc.code, exc.read().decode("utf-8", "replace"), None)
+            return Fetched(exc.code, exc.read().decode("utf-8", "replace"), None), exc.headers.get("Retry-After") or ""
 
     def fetch(url: str) -> Fetched:
         failure = None
-        for _ in range(retries + 1):
+        for attempt in range(retries + 1):
             try:
-                return read(url)
+                got, wait = read(url)
+                if got.status_code not in BUSY or attempt == retries:
+                    return got
+                time.sleep(min(longest_wait, int(wait) if wait.isdecimal() else 2**attempt))
             except (OSError, http.client.HTTPException, ValueError) as exc:
                 reason = getattr(exc, "reason", exc)
                 detail = getattr(reason, "strerror", None)
@@ -136,6 +148,29 @@ def fetch_areas(
     return requests.mapInArrow(_fetch_batches(fetch, poll_time, per_task), RESPONSE_DDL)
 
 
+def pending_requests(areas: DataFrame, responses: DataFrame) -> DataFrame:
+    """Listed areas without an accepted response in the newest poll, to resume it with ``fetch_areas``.
+
+    The newest poll is the greatest ``CreateAt`` of all responses, failed
+    ones included; without responses nothing is pending.  ``attempts`` counts
+    the area's responses of that poll.  ``last_status`` and ``status_code``
+    belong to the one that landed last, so that a caller can wait after 429
+    or 503.
+    """
+    newest = responses.select(F.max("CreateAt")).scalar()
+    poll = landed(responses.where(F.col("CreateAt") == newest), feeds=(), carry=("status_code",))
+    tried = poll.groupBy("AREA_CD").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.bool_or(F.col("status") == "ok").alias("accepted"),
+        F.max_by(F.struct("status", "status_code"), "landed_at").alias("last"),
+    )
+    listed = areas.select("AREA_CD", newest.alias("CreateAt")).where(F.col("CreateAt").isNotNull())
+    return listed.join(tried, "AREA_CD", "left").where(~F.coalesce("accepted", F.lit(False))).select(
+        "AREA_CD", "CreateAt", F.coalesce("attempts", F.lit(0).cast("bigint")).alias("attempts"),
+        F.col("last.status").alias("last_status"), "last.status_code",
+    )
+
+
 def land_responses(responses: DataFrame, landing: str) -> None:
     """Append fetched responses to the landing folder, one folder per poll hour."""
     (
