@@ -3,7 +3,9 @@
 Every source is cut into the same number of blocks by a hash of its rows.  A
 target turns into whole block draws, one for each pass over the source.  In
 the last pass, blocks that are larger than what is left of the target are
-skipped, and parts of them fill the rest.  A splitting tree hands the draws to the
+skipped, and parts of them fill the rest.  Where a source has few texts and
+this would miss its target, the blocks that add up nearest to it come first.
+A splitting tree hands the draws to the
 output shards: at each node the block quotas of all sources are divided by a
 multivariate hypergeometric draw, so every shard is a fair sample of the mix
 and the quotas still add up exactly.  Shards then take disjoint runs of each
@@ -57,6 +59,34 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.concatenate([split_quotas(half, left, rng), split_quotas(quotas - half, shards - left, rng)])
 
 
+def fitting_order(sizes: np.ndarray, order: np.ndarray, room: float, miss: float = 0.01, steps: int = 1 << 14) -> list[int]:
+    """The order in which blocks are drawn while they fit into ``room``.
+
+    It is the given one, unless that leaves more than the share ``miss`` of
+    the room empty.  Then the blocks whose sizes fill the room best come
+    first, found over all subsets with the room cut into ``steps``.
+    """
+    left = room
+    for block in order:
+        left -= sizes[block] if sizes[block] <= left else 0
+    if left <= miss * room:
+        return list(order)
+    unit = max(1.0, room / steps)
+    cost = np.ceil(sizes / unit).astype(np.int64)
+    reached = np.zeros((len(order) + 1, int(room / unit) + 1), bool)
+    reached[0, 0] = True
+    for k, block in enumerate(order):
+        reached[k + 1] = reached[k]
+        if cost[block] < reached.shape[1]:
+            reached[k + 1, cost[block] :] |= reached[k, : reached.shape[1] - cost[block]]
+    full, first = int(np.flatnonzero(reached[-1])[-1]), set()
+    for k in range(len(order) - 1, -1, -1):
+        if not reached[k, full]:
+            first.add(order[k])
+            full -= cost[order[k]]
+    return sorted(order, key=lambda block: block not in first)
+
+
 def planned(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]], source_col: str = "source", text_col: str = "text", share: float = 1.5, most: float = 2.0, shard_words: int = 4_000_000, seed: int = 1) -> DataFrame:
     """The documents with ``size``, ``source_size``, ``target`` and ``shards``, the output shards that take each.
 
@@ -104,7 +134,8 @@ def _plan(docs: DataFrame, source_col: str, weigh: Callable, share: float, most:
         passes = int(target // size) if size else 0
         order = [b for _ in range(passes) for b in rng.permutation(BLOCKS)]
         left, large = target - passes * size, []
-        for block in rng.permutation(BLOCKS) if left >= 1 or not passes else []:
+        turns = rng.permutation(BLOCKS) if left >= 1 or not passes else []
+        for block in fitting_order(blocks[name], turns, left) if left >= 1 else turns:
             if blocks[name][block] > left:
                 large.append(int(block))
             else:

@@ -1,6 +1,6 @@
 """Document quality by supervised subword embeddings.
 
-Every word, every run of three or four bytes within a word, and the fact
+Every word, every run of three or four characters within a word, and the fact
 that a word repeats the one before it has a vector, found by its hash.  A
 document is the mean of its vectors, and a softmax layer tells how likely it
 is a good one.  Vectors and layer are learned together by stochastic
@@ -34,8 +34,8 @@ def _features(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
     again[starts[:-1][starts[:-1] < len(words)]] = False
     yield np.zeros(len(words), np.int64), again, starts
     for size in GRAMS:
-        hashes, counts = joined.grams(size)
-        yield _bucket(hashes), counts, np.minimum(joined.bounds - 1, len(hashes))
+        hashes, counts, places = joined.grams(size)
+        yield _bucket(hashes), counts, np.searchsorted(places, joined.bounds)
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:

@@ -10,12 +10,16 @@ are the same in every process.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 
 #: Bytes of text hashed in one go; bounds the arrays of a task.
 CHUNK_BYTES = 1 << 19
 
+#: Bytes up to which a word is known by its polynomial hash.
+SHORT_WORD = 32
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 
@@ -71,10 +75,18 @@ def chunks(texts: Iterable[str | None], size: int = CHUNK_BYTES) -> Iterator[lis
 
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of all texts in order, and the number of words of each text."""
+    """The hash of every word of all texts in order, and the number of words of each text.
+
+    Long words are digested instead: modulo 2**64, two long words of one
+    pattern, such as ABBABAAB and BAABABBA, have the same polynomial hash
+    whatever the base.
+    """
     joined = Joined(texts)
     first, end = joined.words()
-    return joined.hashes(first, end), np.diff(np.searchsorted(first, joined.bounds))
+    hashes = joined.hashes(first, end)
+    for i in np.flatnonzero(end - first > SHORT_WORD):
+        hashes[i] = int.from_bytes(blake2b(joined.buffer[first[i] : end[i]], digest_size=8).digest(), "little")
+    return hashes, np.diff(np.searchsorted(first, joined.bounds))
 
 
 class Joined:
@@ -98,14 +110,15 @@ class Joined:
     def hashes(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end - 1] - self.sums[first - 1]) * self.powers.down[first])
 
-    def grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of the ``size`` bytes from each place on, and whether white space stands at their ends only."""
-        n = max(0, len(self.buffer) - size)
+    def grams(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the ``size`` characters from each character on: hash, whether white space stands at their ends only, and place."""
+        places = np.append(np.flatnonzero((self.buffer & 0xC0) != 0x80)[1:], len(self.buffer))
+        n = max(0, len(places) - size)
         inner = np.zeros(n, bool)
         for k in range(1, size - 1):
-            inner |= self.space[1 + k : 1 + k + n]
+            inner |= self.space[places[k : k + n]]
         inner[-size:] = True
-        return mix((self.sums[size : size + n] - self.sums[:n]) * self.powers.down[1 : n + 1]), ~inner
+        return self.hashes(places[:n], places[size : size + n]), ~inner, places[:n]
 
 
 def window_hashes(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from citysnap.llm.labelled import in_fold, labelled_texts
 from citysnap.llm.language_id import LanguageModel, language_column
 from citysnap.llm.quality import fit_quality, quality_column
+from citysnap.llm.text import Joined
 
 
 def prose(rng, letters, n=60):
@@ -26,6 +28,17 @@ def test_quality(spark):
     assert sum((r.s >= 0.5) == r.label for r in found if r.label is not None) >= 48
 
 
+def test_runs_of_characters():
+    texts = ["abcd ef", "", "가나다라 é\U0001f600x abc", "나다라"]
+    joined, whole = Joined([t.encode() for t in texts]), "\n".join(texts) + "\n"
+    for size in (3, 4):
+        hashes, counts, places = joined.grams(size)
+        runs = [whole[i : i + size] for i in range(len(whole) - size + 1)]
+        assert len(set(zip(runs, hashes.tolist(), strict=True))) == len(set(runs)) == len(set(hashes.tolist()))
+        assert counts[:-size].tolist() == [not any(c.isspace() for c in r[1:-1]) for r in runs[:-size]]
+        assert np.searchsorted(places, joined.bounds)[:4].tolist() == [0, 8, 9, 22]
+
+
 def test_quality_with_one_label():
     assert fit_quality([("a b", 1)]).score([b"c"])[0] > 0.9
     assert 0 <= fit_quality([]).score([b""])[0] <= 1

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from citysnap.llm.mixing import mixed, planned, split_quotas, targets
+from citysnap.llm.mixing import fitting_order, mixed, planned, split_quotas, targets
 
 
 def weigh(sources):
@@ -61,6 +61,28 @@ def test_long_texts_leave_room_for_all_that_fits(spark):
         assert 0 <= left < min(r["size"] for r in own if len(r.shards) == passes), source
 
 
+def test_order_that_fills_the_room():
+    sizes = np.array([2770, 611, 402, 388, 290, 276, 214, 160, 101, 63, 0, 0])
+    for seed in range(20):
+        order = np.random.default_rng(seed).permutation(len(sizes))
+        left = 2865.0
+        for block in fitting_order(sizes, order, left):
+            left -= sizes[block] if sizes[block] <= left else 0
+        assert 0 <= left <= 32
+        assert sorted(fitting_order(sizes * 10**9, order, 2865e9)) == list(range(len(sizes)))
+    assert fitting_order(np.array([10, 10]), np.array([1, 0]), 20.0) == [1, 0]
+    assert fitting_order(np.array([30, 40]), np.array([1, 0]), 20.0) == [1, 0]
+
+
+def test_sources_of_few_texts_come_near_their_target(spark):
+    rng = random.Random(12)
+    rows = [(i, "w " * int(40 * 1.6 ** rng.uniform(0, 8)), f"s{i % 8}") for i in range(96)]
+    plan = planned(spark.createDataFrame(rows, "doc_id long, text string, source string"), lambda sources: [1.0] * len(sources), share=0.6).collect()
+    for source in {r.source for r in plan}:
+        own = [r for r in plan if r.source == source]
+        assert 0 <= own[0].target - sum(r["size"] * len(r.shards) for r in own) <= 0.03 * own[0].target, source
+
+
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert planned(empty, weigh).count() == 0 and mixed(empty, weigh).count() == 0

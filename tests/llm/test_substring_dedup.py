@@ -53,9 +53,16 @@ def test_odd_rows(spark):
     check(spark, [(a, b, c) for a, b, c in rows], 20)
 
 
+def test_long_words_of_one_pattern_differ(spark):
+    """Words whose polynomial hashes modulo 2**64 are equal for every base."""
+    one, other = "a", "b"
+    for _ in range(11):
+        one, other = one + other, other + one
+    rest = " ".join(f"w{i}" for i in range(19))
+    check(spark, [(1, f"{one} {rest}", None), (2, f"{other} {rest}", None), (3, f"x {other} {rest}", None)], 20)
+
+
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     out = remove_repeated_passages(empty)
     assert out.columns == ["doc_id", "text", "lang", "n_words", "n_removed", "kept_text"] and out.count() == 0
-
-
