@@ -39,6 +39,8 @@ LONGEST = 4
 BLOCK = 1 << 17
 #: Different words of a language that a task holds before it passes their counts on.
 HELD = 1 << 16
+#: Counts of phrases that a task adds up before it passes them on.
+MERGED = 1 << 20
 
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _TO_ENDS = bytes(46 if b in _PIECE_ENDS else 32 if b == 9 else b for b in range(256))
@@ -206,6 +208,7 @@ def _longer(known) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases, width = known.value, len(known.value.words)
+        held, size = [], 0
         for batch in batches:
             for block in batch["words"]:
                 words = np.frombuffer(block.as_py(), np.int32).astype(np.int64)
@@ -213,12 +216,34 @@ def _longer(known) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
                 at = phrases.walk([words[k : len(words) - level + k] for k in range(level + 1)])
                 first, last = at[:-1], words[level + 1 :]
                 codes, n = np.unique((first * width + last)[(first >= 0) & (at[1:] >= 0)], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
+                held.append((codes, n))
+                size += len(codes)
+                if size > MERGED:
+                    held = [_summed(held)]
+                    size = len(held[0][0])
+                    if 2 * size > MERGED:
+                        yield _code_counts(*held[0])
+                        held, size = [], 0
             _free()
+        if held:
+            yield _code_counts(*_summed(held))
 
     return run
 
 
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each code once, with the sum of its counts."""
+    codes, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[: len(codes)])
+    return codes[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def _code_counts(codes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(codes, pa.int64()), pa.array(n, pa.int64())], ["code", "n"])
+
+
 def frequent_phrases(docs: DataFrame, least: int, lang_col: str = "lang", text_col: str = "text") -> tuple[DataFrame, Phrases]:
     """The counts of all words (``lang``, ``word``, ``n``), and all phrases that occur ``least`` times or more."""
     spark, texts = docs.sparkSession, _columns(docs, lang_col, text_col)
