@@ -21,8 +21,16 @@ from citysnap.llm.storage import stored
 from citysnap.llm.substring_dedup import ADDED, remove_repeated_passages
 
 
+#: Text that passes to a Python worker at once; executors hold several such batches outside the heap.
+BATCH_BYTES = 4 << 20
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier does not reject; it learns from the labels beside them."""
+    """Documents that the quality classifier does not reject; it learns from the labels beside them.
+
+    As the first stage it also sets the session's batch size for all stages.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     labels = queries.read(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     model = fit_quality(labelled_texts(docs, labels, queries.QUALITY_SAMPLE))
     return docs.where(quality_column(spark, model, F.col("text")) >= queries.GOOD_FROM)
