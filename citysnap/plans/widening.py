@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import dataclasses
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from citysnap.feeds import FEEDS, Feed
 from citysnap.functions.time import poll_hour
@@ -52,15 +53,27 @@ def _with_columns(feed: Feed, names: Sequence[str]) -> Feed:
 def _rows(staged: DataFrame, feed: Feed) -> DataFrame:
     """New rows of a feed from records that list their fields."""
     records = F.col(records_column(feed.section))
+    # Last fields first, so that the first match is the one that counts.
+    valued = F.transform(records, lambda r: F.filter(F.reverse(r), lambda f: f["value"].isNotNull()))
+    indexed = F.transform(valued, lambda r: F.struct(r["name"].alias("names"), r["value"].alias("values")))
 
     def value(record, column: str):
-        same = F.filter(record, lambda f: (f["name"] == column.upper()) & f["value"].isNotNull())
-        return F.get(same, F.size(same) - 1)["value"].alias(column)
+        return F.get(record["values"], F.array_position(record["names"], column.upper()).cast("int") - 1).alias(column)
 
-    columns = F.transform(records, lambda r: F.struct(*[value(r, c) for c in feed.text_columns]))
+    columns = F.transform(indexed, lambda r: F.struct(*[value(r, c) for c in feed.text_columns]))
     return feed_rows(staged.select("AREA_CD", "CreateAt", "landed_at", columns.alias(records_column(feed.section))), feed)
 
 
+def _rows_by_poll(staged: DataFrame, feed: Feed, path: str) -> Callable[[int], DataFrame]:
+    """Store the new rows of a feed by poll, so that loading a poll reads no other; returns the reader of a poll."""
+    rows = _rows(staged, feed)
+    # The row stands apart, since a field can have any name.
+    by_poll = rows.select(F.unix_micros("CreateAt").alias("poll"), F.struct("*").alias("row"))
+    by_poll.hint("rebalance", "poll").write.partitionBy("poll").parquet(path)
+    stored = T.StructType().add("row", rows.schema)
+    return lambda poll: staged.sparkSession.read.schema(stored).parquet(f"{path}/poll={poll}").select("row.*")
+
+
 def load_all_fields(
     spark: SparkSession, responses: DataFrame, store_root: str, feeds: Sequence[Feed] = FEEDS, poll_by_poll: bool = False
 ) -> list[Feed]:
@@ -89,21 +102,32 @@ def load_all_fields(
         names.update([name] if name else [])
 
     known = {f.section: f for f in stored_feeds(spark, store_root, feeds)}
+    new_rows = f"{run_root}/_rows"
+    rows_of: dict[str, Callable[[int], DataFrame]] = {}
+    if poll_by_poll:
+        sent: dict[str, set] = {}
+        for sections in polls.values():
+            for section, (_, names) in sections.items():
+                sent.setdefault(section, set()).update(names)
+        widest = [_with_columns(known[section], list(names)) for section, names in sent.items()]
+        rows_of = dict(zip(sent, each(lambda f: _rows_by_poll(staged, f, f"{new_rows}/{f.table}"), widest)))
+
     for poll in sorted(polls):
         wide = {section: _with_columns(known[section], list(names)) for section, (_, names) in polls[poll].items()}
         new = [(section, c) for section, f in wide.items() for c in f.columns if c not in known[section].columns]
         if new:
             spark.createDataFrame(new, _FIELDS).coalesce(1).write.mode("append").parquet(f"{store_root}/_fields")
         known |= wide
-        part = staged.where(F.unix_micros("CreateAt") == poll) if poll_by_poll else staged
 
         def one(feed: Feed) -> None:
             table = HourTable.for_feed(spark, store_root, feed)
             history = table.read(hours=polls[poll][feed.section][0])
-            table.replace_hours(merge_history(history, _rows(part, feed), feed))
+            rows = rows_of[feed.section](poll) if poll_by_poll else _rows(staged, feed)
+            table.replace_hours(merge_history(history, rows, feed))
 
-        each(one, wide.values())
+        each(one, wide.values(), workers=len(wide))
     remove_folder(spark, staging)
+    remove_folder(spark, new_rows)
     return list(known.values())
 
 

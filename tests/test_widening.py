@@ -5,6 +5,8 @@ import pytest
 from citysnap.feeds import CHARGER, FEEDS, ROAD
 from citysnap.operators.envelope import landed
 from citysnap.operators.profile import field_values, record_values
+from citysnap.operators.records import merge_history
+from citysnap.plans import widening
 from citysnap.plans.compaction import load_compacted
 from citysnap.plans.widening import filled_columns, load_all_fields, stored_feeds
 from citysnap.sources.tables import HourTable
@@ -62,6 +64,24 @@ def test_columns_stay_when_a_later_load_lacks_them(spark, scratch):
     assert {"X", "X_Y", "LOW"} <= set(stored(spark, scratch)[0][2])
 
 
+def test_a_poll_is_loaded_without_reading_others(spark, scratch, monkeypatch):
+    history, new = [], []
+
+    def merged(old_rows, new_rows, feed):
+        history.append({f.split("poll_hour=")[1].split("/")[0] for f in old_rows.inputFiles()})
+        new.append(set(new_rows.inputFiles()))
+        return merge_history(old_rows, new_rows, feed)
+
+    monkeypatch.setattr(widening, "merge_history", merged)
+    # Made-up records with fields called like columns that a load adds.
+    polls = [("10:05", [{"STAT_ID": "S1", "row": "a"}]), ("10:20", [{"STAT_ID": "S2", "POLL": "b"}]), ("11:05", [{"STAT_ID": "S1"}]), ("11:20", [{"STAT_ID": "S3"}])]
+    loaded(spark, scratch, polls, poll_by_poll=True)
+    assert [len(hours) for hours in history] == [1, 1, 0, 1]
+    assert all(new) and len(set().union(*new)) == sum(map(len, new))
+    none = {"POLL": None, "ROW": None}
+    assert stored(spark, scratch) == [("S0", 10, none), ("S1", 10, none | {"ROW": "a"}), ("S1", 11, none), ("S2", 10, none | {"POLL": "b"}), ("S3", 11, none)]
+
+
 def test_fields_thirty_levels_deep(spark):
     value = "end"
     for level in range(30):
